@@ -47,7 +47,7 @@ def valid_number(text: Column | str) -> Column:
 def coerce_date(text: Column | str) -> Column:
     """The date of an exact ``YYYY-MM-DD`` text naming a real day, else NULL."""
     t = _col(text)
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, F.lit(DATE_FORMAT)))
+    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, DATE_FORMAT))
 
 
 def valid_date(text: Column | str) -> Column:
