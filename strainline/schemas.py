@@ -83,6 +83,17 @@ OBSERVATION_ELEMENT = StructType([
 ])
 PAYLOAD = StructType([StructField("observations", ArrayType(OBSERVATION_ELEMENT))])
 
+# The per (run, series) report of the response ingest.
+INGEST_REPORT = StructType([
+    StructField("run_id", LongType()),
+    StructField("metric_id", StringType()),
+    StructField("attempts", IntegerType()),
+    StructField("status", StringType()),
+    StructField("rows_fetched", LongType()),
+    StructField("rows_dropped", LongType()),
+    StructField("rows_written", LongType()),
+])
+
 TABLES = {
     "indicator_series": INDICATOR_SERIES,
     "api_responses": API_RESPONSES,
