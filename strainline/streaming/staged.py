@@ -19,7 +19,7 @@ from strainline.sinks import store
 from strainline.streaming.common import file_stream, run_batches
 
 # Staged batches carry no delivery time; their order key is the batch id alone.
-_NO_TIME = F.lit("1970-01-01 00:00:00").cast("timestamp")
+NO_TIME = "1970-01-01 00:00:00"
 
 
 def staged_paths(work_dir: str) -> dict[str, str]:
@@ -40,7 +40,7 @@ def merge_staged(spark: SparkSession, staged: DataFrame, store_path: str) -> Non
         *merge.FACT_KEY,
         "metric_value",
         merge.stamp_literal(merge.utc_now()).alias("extracted_at_utc"),
-        _NO_TIME.alias("src_ts"),
+        F.lit(NO_TIME).cast("timestamp").alias("src_ts"),
         F.col("batch_id").alias("src_id"),
         F.lit(0).cast("bigint").alias("src_pos"),
     ).persist()
