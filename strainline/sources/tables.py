@@ -21,10 +21,25 @@ def table_stream_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its scan yields fewer splits than cores.
+
+    A table written as one file with one row group is read by a single task, and every
+    narrow step after it (text parsing, JSON parsing) would run in that task. Such a
+    table is small by construction, so a round-robin exchange of it is cheap; a large
+    table already has at least as many splits as cores and is left as it is (no shuffle).
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` (one of ``strainline.schemas.TABLES``) from ``data_dir``.
 
     The schema is passed explicitly, so column pruning and filter pushdown reach the
     Parquet scan and no file footer is sampled for inference.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread(spark, spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)))
