@@ -106,3 +106,82 @@ WITH w AS (
 SELECT batch_id, metric_id, observation_date, stored AS metric_value, pos
 FROM r ANTI JOIN bad USING (batch_id, metric_id)
 """
+
+# A staged double rounded to the stored type, NULL when NaN, infinite or overflowing.
+STORED_SQL = """CASE WHEN isfinite({v})
+     AND abs(round(TRY_CAST(CAST({v} AS VARCHAR) AS DECIMAL(38, 10)), 4)) < 100000000
+    THEN CAST(round(TRY_CAST(CAST({v} AS VARCHAR) AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END"""
+
+VALIDATE_CONTRACT_SQL = f"""
+WITH s AS (
+  SELECT s.*,
+         EXISTS (SELECT 1 FROM staged_updates o
+                 WHERE o.batch_id = s.batch_id AND o.pos <> s.pos
+                   AND o.metric_id = s.metric_id AND o.observation_date = s.observation_date)
+           AS repeated
+  FROM staged_updates s
+)
+SELECT batch_id, pos, metric_id, observation_date, 'null_field' AS rule FROM s
+ WHERE metric_id IS NULL OR observation_date IS NULL OR metric_value IS NULL
+UNION ALL
+SELECT batch_id, pos, metric_id, observation_date, 'id_length' FROM s WHERE length(metric_id) > 20
+UNION ALL
+SELECT batch_id, pos, metric_id, observation_date, 'value_range' FROM s
+ WHERE metric_value IS NOT NULL AND ({STORED_SQL.format(v="metric_value")}) IS NULL
+UNION ALL
+SELECT batch_id, pos, metric_id, observation_date, 'duplicate_key' FROM s WHERE repeated
+"""
+
+BATCH_REPORT_SQL = """
+WITH counts AS (
+  SELECT batch_id, metric_id, count(*) AS rows_staged,
+         count(*) FILTER (WHERE observation_date IS NULL OR metric_value IS NULL) AS rows_dropped
+  FROM staged_updates GROUP BY batch_id, metric_id
+), loaded AS (
+  SELECT batch_id, metric_id, count(DISTINCT observation_date) AS keys
+  FROM (%s) GROUP BY batch_id, metric_id
+), winners AS (
+  SELECT batch_id, metric_id, observation_date, arg_max(metric_value, pos) AS v
+  FROM staged_updates
+  WHERE observation_date IS NOT NULL AND metric_value IS NOT NULL
+  GROUP BY batch_id, metric_id, observation_date
+), failed AS (
+  SELECT DISTINCT batch_id, metric_id FROM winners WHERE (%s) IS NULL
+)
+SELECT c.batch_id, c.metric_id, c.rows_staged, c.rows_dropped,
+       CASE WHEN length(c.metric_id) > 20 OR f.metric_id IS NOT NULL THEN 'failed' ELSE 'ok' END
+         AS status,
+       CASE WHEN length(c.metric_id) > 20 OR f.metric_id IS NOT NULL THEN 0
+            ELSE coalesce(l.keys, 0) END AS rows_written
+FROM counts c
+LEFT JOIN failed f ON f.batch_id = c.batch_id AND f.metric_id = c.metric_id
+LEFT JOIN loaded l ON l.batch_id = c.batch_id AND l.metric_id = c.metric_id
+""" % (LOADABLE_BATCH_SQL, STORED_SQL.format(v="v"))
+
+UPSERT_ACTIONS_SQL = """
+WITH b AS (%s), log AS (
+  SELECT metric_id, observation_date, NULL::BIGINT AS batch_id, metric_value FROM indicator_facts
+  UNION ALL
+  SELECT metric_id, observation_date, batch_id, metric_value FROM b
+), ordered AS (
+  SELECT *, lag(metric_value) OVER (PARTITION BY metric_id, observation_date
+                                    ORDER BY batch_id NULLS FIRST) AS prior_value
+  FROM log
+)
+SELECT batch_id, metric_id, observation_date, prior_value, metric_value AS new_value,
+       CASE WHEN prior_value IS NULL THEN 'insert'
+            WHEN prior_value = metric_value THEN 'same' ELSE 'update' END AS action
+FROM ordered WHERE batch_id IS NOT NULL
+""" % LOADABLE_BATCH_SQL
+
+# The merged fact table for a run stamp given as text; fill in ``{stamp}``.
+FACT_UPSERT_SQL_TEMPLATE = """
+WITH b AS (%s), latest AS (
+  SELECT metric_id, observation_date, arg_max(metric_value, batch_id) AS metric_value
+  FROM b GROUP BY metric_id, observation_date
+)
+SELECT metric_id, observation_date, metric_value, CAST('{stamp}' AS TIMESTAMP) AS extracted_at_utc
+FROM latest
+UNION ALL
+SELECT f.* FROM indicator_facts f ANTI JOIN latest USING (metric_id, observation_date)
+""" % LOADABLE_BATCH_SQL.replace("{", "{{").replace("}", "}}")
