@@ -8,7 +8,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, rows_of, sf_dir
-from strainline.plans import ingest, staging
+from strainline.plans import ingest, landing, staging
 
 STAMP = "2026-06-01 12:00:00"
 
@@ -39,3 +39,12 @@ def test_loads_are_keyed_and_repeatable(spark):
         first = job(spark, folder, STAMP)
         assert first.count() == first.select("metric_id", "observation_date").distinct().count()
         assert rows_of(first.collect()) == rows_of(job(spark, folder, STAMP).collect())
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
+def test_landed_load_report_matches_sql(spark, folder):
+    paths = ingest.run_landed_ingest(spark, folder, STAMP)
+    report = spark.read.parquet(paths["report"])
+    assert_same(report, landing.LANDED_SERIES_REPORT_SQL, folder)
+    quarantined = spark.read.parquet(paths["quarantine"])
+    assert_same(quarantined, landing.RAW_QUARANTINE_SQL, folder)
