@@ -21,18 +21,21 @@ def table_stream_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
+# The catalog is a dimension table joined by broadcast when small; it is never spread.
+DIMENSIONS = frozenset({"indicator_series"})
+
+
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` spread over every core when its scan yields fewer splits than cores.
+    """``df`` spread over the cores when its whole scan is one split.
 
     A table written as one file with one row group is read by a single task, and every
-    narrow step after it (text parsing, JSON parsing) would run in that task. Such a
-    table is small by construction, so a round-robin exchange of it is cheap; a large
-    table already has at least as many splits as cores and is left as it is (no shuffle).
-    Filters and column pruning still reach the scan below the exchange.
+    step after it up to the first shuffle would run in that task. One split holds at
+    most one row group, so the round-robin exchange moves a bounded amount of data; a
+    table of two or more splits is already read in parallel and is left as it is (no
+    shuffle). Filters and column pruning still reach the scan below the exchange.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 
@@ -42,4 +45,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The schema is passed explicitly, so column pruning and filter pushdown reach the
     Parquet scan and no file footer is sampled for inference.
     """
-    return spread(spark, spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return df if name in DIMENSIONS else spread(spark, df)
