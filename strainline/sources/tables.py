@@ -23,6 +23,9 @@ def table_stream_path(data_dir: str, name: str) -> str:
 
 # The catalog is a dimension table joined by broadcast when small; it is never spread.
 DIMENSIONS = frozenset({"indicator_series"})
+# A spread split is cut into at most this many pieces (one split is at most a row group,
+# so 64 pieces keep each piece at a few megabytes on a large cluster).
+MAX_SPREAD = 64
 
 
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     shuffle). Filters and column pruning still reach the scan below the exchange.
     """
     if df.rdd.getNumPartitions() == 1:
-        return df.repartition(spark.sparkContext.defaultParallelism)
+        return df.repartition(min(spark.sparkContext.defaultParallelism, MAX_SPREAD))
     return df
 
 
