@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from strainline.presets import VALUE_TYPE
 
-# A plain decimal number with optional sign and exponent (after trimming).
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number with optional sign and exponent, white space allowed at both ends.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Exactly four digits, hyphen, two digits, hyphen, two digits.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -27,16 +27,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
-
-
 def coerce_number(text: Column | str) -> Column:
-    """The double of a valid number text, else NULL (never zero, never an error)."""
-    t = _trimmed(_col(text))
+    """The double of a valid number text, else NULL (never zero, never an error).
+
+    The pattern admits only white space around the number, which the cast to double
+    trims itself, so the text is matched once and cast as it is. The pattern rules out
+    NaN; the finiteness test drops texts like ``1e999`` that overflow to infinity.
+    """
+    t = _col(text)
     d = t.try_cast("double")
-    finite = ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
-    return F.when(t.rlike(NUMBER_PATTERN) & finite, d)
+    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def valid_number(text: Column | str) -> Column:
