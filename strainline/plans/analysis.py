@@ -311,3 +311,17 @@ def fact_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     from strainline.operators.contract import fact_contract_check as check
 
     return check(_facts(spark, data_dir))
+
+
+FACT_CONTRACT_CHECK_SQL = """
+WITH f AS (
+  SELECT *, count(*) OVER (PARTITION BY metric_id, observation_date) AS same_key FROM indicator_facts
+)
+SELECT metric_id, observation_date, metric_value, 'null_field' AS rule FROM f
+ WHERE metric_id IS NULL OR observation_date IS NULL OR metric_value IS NULL
+UNION ALL
+SELECT metric_id, observation_date, metric_value, 'id_length' FROM f WHERE length(metric_id) > 20
+UNION ALL
+SELECT metric_id, observation_date, metric_value, 'duplicate_key' FROM f
+ WHERE metric_id IS NOT NULL AND observation_date IS NOT NULL AND same_key > 1
+"""

@@ -22,15 +22,16 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 def write_extract(df: DataFrame, path: str, order: Sequence[str]) -> dict:
     """Write ``df`` sorted by ``order`` as CSV with a header; return its summary."""
     obs = Observation()
-    observed = df.observe(
+    # Observed above the sort: the sort's sampling pass over its input (for the range
+    # boundaries) then does not count rows a second time.
+    observed = df.orderBy(*order).observe(
         obs,
         F.count(F.lit(1)).alias("row_count"),
         F.min(DATE).alias("first_date"),
         F.max(DATE).alias("last_date"),
     )
     (
-        observed.orderBy(*order)
-        .write.mode("overwrite")
+        observed.write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
