@@ -26,7 +26,7 @@ from strainline.presets import (
     PAIR_SECOND_NAME,
     PAIR_VIEW,
 )
-from strainline.sources.tables import read_table
+from strainline.sources.tables import read_table, table_path
 
 DATE = "observation_date"
 
@@ -171,14 +171,58 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def register_strain_views(facts: DataFrame) -> None:
-    """Publish the index and the pair as temporary views over ``facts``.
+# The fact table as a view over its files, and the two published analyses as views over
+# it, in Spark SQL. Views defined by SQL text are analysed again on every read, so each
+# read lists the table's files as they are then: a rewritten table is picked up, and its
+# scores are restated over the whole history. (A view made from a DataFrame would keep
+# the file list of the moment it was made.)
+FACTS_VIEW = "strainline_facts"
+
+INDEX_VIEW_SQL = f"""
+WITH spine AS (
+  SELECT DISTINCT observation_date FROM {FACTS_VIEW}
+  WHERE metric_id IN ('{BACKBONE_IDS[0]}', '{BACKBONE_IDS[1]}')
+), aligned AS (
+  SELECT s.observation_date, q.metric_value AS reading
+  FROM spine s LEFT JOIN (
+    SELECT observation_date, metric_value FROM {FACTS_VIEW} WHERE metric_id = '{FILLED_ID}'
+  ) q ON q.observation_date = s.observation_date
+), filled AS (
+  SELECT observation_date,
+         last(reading, true) OVER (ORDER BY observation_date
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled
+  FROM aligned
+), scored AS (
+  SELECT '{FILLED_ID}' AS metric_id, observation_date, CAST(filled AS DOUBLE) AS value
+  FROM filled WHERE filled IS NOT NULL
+  UNION ALL
+  SELECT metric_id, observation_date, CAST(metric_value AS DOUBLE) AS value FROM {FACTS_VIEW}
+  WHERE metric_id IN ('{BACKBONE_IDS[0]}', '{BACKBONE_IDS[1]}')
+), moments AS (
+  SELECT metric_id, avg(value) AS mean, stddev_samp(value) AS sd FROM scored GROUP BY metric_id
+)
+SELECT observation_date,
+       sum(CASE WHEN sd <> 0 THEN (value - mean) / sd END) AS combined_strain_zscore
+FROM scored JOIN moments USING (metric_id)
+GROUP BY observation_date
+"""
 
-    The views hold plans, not results: every read recomputes them from the table as it
-    is then, so a changed history restates all scores.
-    """
-    strain_index_of(facts).createOrReplaceTempView(INDEX_VIEW)
-    strain_pair_of(facts).createOrReplaceTempView(PAIR_VIEW)
+PAIR_VIEW_SQL = f"""
+SELECT a.observation_date,
+       CAST(year(a.observation_date) AS INT) AS reporting_year,
+       CAST(quarter(a.observation_date) AS INT) AS reporting_quarter,
+       a.metric_value AS {PAIR_FIRST_NAME},
+       b.metric_value AS {PAIR_SECOND_NAME}
+FROM {FACTS_VIEW} a JOIN {FACTS_VIEW} b ON a.observation_date = b.observation_date
+WHERE a.metric_id = '{PAIR_FIRST_ID}' AND b.metric_id = '{PAIR_SECOND_ID}'
+"""
+
+
+def register_strain_views(spark: SparkSession, facts_path: str) -> None:
+    """Publish the fact table at ``facts_path`` and the index and pair views over it."""
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {FACTS_VIEW} AS SELECT * FROM parquet.`{facts_path}`")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {INDEX_VIEW} AS {INDEX_VIEW_SQL}")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {PAIR_VIEW} AS {PAIR_VIEW_SQL}")
 
 
 # Default date range of the published-view query.
@@ -192,7 +236,7 @@ def strain_views_sql(
 
     The range filter applies to the view's output, after scoring over all history.
     """
-    register_strain_views(_facts(spark, data_dir))
+    register_strain_views(spark, table_path(data_dir, "indicator_facts"))
     return spark.sql(
         f"SELECT observation_date, combined_strain_zscore FROM {INDEX_VIEW} "
         "WHERE observation_date BETWEEN CAST(:date_from AS DATE) AND CAST(:date_to AS DATE)",
