@@ -18,8 +18,9 @@ from strainline.presets import VALUE_TYPE
 
 # A plain decimal number with optional sign and exponent, white space allowed at both ends.
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-# Exactly four digits, hyphen, two digits, hyphen, two digits.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Exactly four digits, hyphen, two digits, hyphen, two digits; year 0000 names no real
+# calendar day (the calendar starts at year 1).
+DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATE_FORMAT = "yyyy-MM-dd"
 
 

@@ -77,3 +77,47 @@ def test_periods_and_redaction(spark):
     assert rows[0].r == "GET https://x.invalid/obs?series_id=A&api_key=***&file_type=json"
     assert rows[1].r == "timeout api_key=***"
     assert rows[2].r is None
+
+
+def _plain_number(text):
+    """The number rule written out in plain Python, for comparison."""
+    import re
+
+    if text is None or not re.fullmatch(r"[ \t\n\x0b\f\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x0b\f\r]*", text):
+        return None
+    x = float(text)
+    return x if math.isfinite(x) else None
+
+
+def _plain_date(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def test_parsing_agrees_with_plain_rules_on_generated_texts(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    number_like = st.text(alphabet="0123456789+-.eE ,xXnaNIf\t", max_size=12)
+    date_like = st.builds(
+        lambda y, m, d, sep: f"{y:04d}{sep}{m:02d}{sep}{d:02d}",
+        st.integers(0, 9999), st.integers(0, 13), st.integers(0, 32), st.sampled_from(["-", "/", ""]),
+    )
+
+    @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(number_like, min_size=50, max_size=200), st.lists(date_like, min_size=50, max_size=200))
+    def check(numbers, dates):
+        df = spark.createDataFrame([(t,) for t in numbers], "t string")
+        got = [r.n for r in df.select(coerce_number("t").alias("n")).collect()]
+        assert got == [_plain_number(t) for t in numbers]
+        dd = spark.createDataFrame([(t,) for t in dates], "t string")
+        got_d = [r.d for r in dd.select(coerce_date("t").alias("d")).collect()]
+        assert got_d == [_plain_date(t) for t in dates]
+
+    check()
