@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainline.llm import bpe, byte_repeats, fingerprints, packing, quality, vectors, word_repeats
+from strainline.llm import bpe, byte_repeats, fingerprints, jaccard, language_model, packing, quality, vectors, word_repeats
 from strainline.llm.storage import stored
 
 
@@ -58,6 +58,18 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
 
 
+def near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word shingles."""
+    return jaccard.near_documents(table(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with models learnt from four fifths of all documents."""
+    docs = table(spark, folder, "documents")
+    found = language_model.scored(docs, docs.filter(fold(F.col("doc_id")) != 1))
+    return found.select("doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality, learning from four fifths of the labelled ones."""
     labels = table(spark, folder, "labels").filter(fold(F.col("doc_id")) != 0)
