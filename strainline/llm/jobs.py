@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainline.llm import bpe, byte_repeats, fingerprints, jaccard, language_model, packing, quality, vectors, word_repeats
+from strainline.llm import bpe, byte_repeats, fingerprints, jaccard, language_model, licenses, packing, quality, vectors, word_repeats
 from strainline.llm.storage import stored
 
 
@@ -81,3 +81,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and compare it with an edited copy and its neighbour."""
     found = fingerprints.compared_with_next(table(spark, folder, "documents"))
     return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """List the license notices in every document."""
+    return licenses.notices_found(table(spark, folder, "documents"))

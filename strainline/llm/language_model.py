@@ -4,8 +4,8 @@ A byte is eight binary decisions. For each decision, every context of up to ``DE
 bytes has a node with the counts of both outcomes and their Krichevsky-Trofimov estimate. A node
 weighs its own estimate against the product of the nodes with one more byte of context, by how
 well each explains the corpus; so all depths are mixed. The counts come from the whole corpus.
-A count below a fixed fraction of the corpus (see ``MOST_CONTEXTS``) adds to shorter contexts
-only, which bounds the model's size whatever the corpus.
+A context that is too rare to learn from has no node, and shorter ones speak for it; the limit
+rises with the corpus, which bounds the model's size (see ``MOST_CONTEXTS``).
 
 A unigram model of words, smoothed by half a count, is the base to compare with.
 """
@@ -16,15 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainline.llm.storage import stored
 from strainline.llm.text import flat, mix, slices, word_hashes, word_spans
 
-DEPTH = 5
-#: At most so many byte runs of each length, and so many words, are sent to all tasks.
-MOST_CONTEXTS, MOST_WORDS = 2_000_000, 4_000_000
+DEPTH = 6
+#: A context seen less often has no node.
+LEAST_SEEN = 20
+#: At most so many contexts of each length, and so many words, are sent to all tasks.
+MOST_CONTEXTS, MOST_WORDS = 1_000_000, 4_000_000
 #: Ends a text and stands before it; no UTF-8 text contains it.
 END = 255
 END_WORD = np.int64(1)
@@ -183,7 +185,9 @@ def scored(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     levels = []
     for depth in range(DEPTH + 1):
         level = runs.groupBy(F.col("key").bitwiseAND(F.lit((1 << (8 * (depth + 1))) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-        found = level.filter(F.col("n") >= n_bytes / MOST_CONTEXTS).toArrow()  # so at most MOST_CONTEXTS rows
+        seen = F.sum("n").over(Window.partitionBy(F.shiftright("key", 8)))
+        level = level.withColumn("seen", seen).filter(F.col("seen") >= max(LEAST_SEEN, n_bytes / MOST_CONTEXTS))
+        found = level.select("key", "n").toArrow()  # so at most MOST_CONTEXTS contexts
         keys, n = found.column("key").to_numpy().view(np.uint64), found.column("n").to_numpy()
         order = np.argsort(keys)
         levels.append((keys[order], n[order]))

@@ -38,13 +38,14 @@ def in_deep_nodes(symbols: np.ndarray, starts: np.ndarray, copies: np.ndarray, d
     return out
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep_blanks: bool = False) -> DataFrame:
     """Remove each word that a window of ``length`` words covers which also starts elsewhere.
 
     Elsewhere may be the same document; all copies go, and windows are judged on the input.
     Words lie between ASCII blanks and are compared unchanged. Returns ``doc_id, n_words,
     n_removed`` and ``kept``, the other words joined by single spaces. Null texts and texts
-    without words give an empty text. Other columns are ignored.
+    without words give an empty text. With ``keep_blanks``, texts that lose no word stay as they
+    are. Other columns are ignored.
     """
 
     def judge(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +65,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
             counts += np.diff(words).tolist()
             gone += np.diff(removed).tolist()
             for k, (a, b) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True)):
+                if keep_blanks and removed[k + 1] == removed[k]:
+                    kept.append(everything[a:b].decode())
+                    continue
                 own = everything[a:b].split()
                 if removed[k + 1] > removed[k]:
                     own = [w for w, x in zip(own, covered[words[k] : words[k + 1]].tolist(), strict=True) if not x]
