@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from strainline.llm.text import byte_values, flat, mix, ngram_hashes, powers, slices, word_hashes, word_spans
 
 BLOCK_BYTES = 4_000_000
-SLICE = 1_000_000
+SLICE = 60_000
+#: Anchors are compared in groups, one for so many bytes of text.
+GROUP_BYTES = 16_000_000
 NO_DOCUMENT = np.iinfo(np.int64).max
 _LOW = np.uint64(2**24 - 1)
 
@@ -110,14 +112,14 @@ def signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def by_block(blocks: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    """One row per block with its values of every column as bytes."""
+def grouped(blocks: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    """One row per group number (``names[0]``) with its values of every column as bytes."""
     order = np.argsort(blocks, kind="stable")
     blocks = blocks[order]
     at = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1]]) if len(blocks) else np.zeros(0, int)
     ends = [*at[1:].tolist(), len(blocks)]
     lists = [pa.array([c[a:b].tobytes() for a, b in zip(at.tolist(), ends, strict=False)], pa.binary()) for c in (c[order] for c in columns)]
-    return pa.RecordBatch.from_arrays([pa.array(blocks[at], pa.int32()), *lists], ["block", *names])
+    return pa.RecordBatch.from_arrays([pa.array(blocks[at], pa.int32()), *lists], names)
 
 
 def joined_bytes(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -140,23 +142,25 @@ def windows_found(docs: DataFrame, kind: Windows, judge: Judge, rewrite: Rewrite
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // BLOCK_BYTES)).cast("int"))
-    blocks = dealt.groupBy("block")
+    blocks, groups = dealt.groupBy("block"), 1 + size // GROUP_BYTES
 
     def anchors(block: pa.Table) -> pa.Table:
         found = [segments(data, borders, kind).key for _, data, borders in in_slices(block)]
         keys, n = np.unique(np.concatenate(found), return_counts=True)
-        number = block.column("block")[0].as_py()
-        return pa.table({"key": signed(keys), "block": pa.array(np.full(len(keys), number, np.int32)), "many": pa.array(n > 1)})
+        rows = grouped((keys % np.uint64(groups)).astype(np.int32), [keys, n > 1], ["part", "keys", "many"])
+        return pa.Table.from_batches([rows]).append_column("block", pa.array(np.full(rows.num_rows, block.column("block")[0].as_py(), np.int32)))
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[b.column(k).to_numpy(zero_copy_only=False) for k in range(3)] for b in batches if b.num_rows]
+        parts = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
         if parts:
-            keys, numbers, many = (np.concatenate(x) for x in zip(*parts, strict=True))
+            rows = pa.concat_tables(parts)
+            keys, many = joined_bytes(rows.column("keys"), np.uint64), joined_bytes(rows.column("many"), bool)
+            numbers = np.repeat(rows.column("block").to_numpy(), pc.binary_length(rows.column("keys")).to_numpy() // 8)
             order = np.argsort(keys)
             keys, numbers, many = keys[order], numbers[order], many[order]
             same = keys[1:] == keys[:-1]
             keep = many | np.r_[False, same] | np.r_[same, False]
-            yield by_block(numbers[keep], [keys[keep]], ["keys"])
+            yield grouped(numbers[keep], [keys[keep]], ["block", "keys"])
 
     def cut(block: pa.Table, wanted: pa.Table) -> pa.Table:
         keys = np.sort(joined_bytes(wanted.column("keys"), np.uint64))
@@ -207,7 +211,7 @@ def windows_found(docs: DataFrame, kind: Windows, judge: Judge, rewrite: Rewrite
         counts = np.bincount(place, n, len(order)).astype(np.int64)
         after, mask = judge(distinct.append_column("first", pa.array(earliest)).append_column("n", pa.array(counts)))
         hit = (mask[place] != 0) | (after[place] < first) | ((after[place] == first) & (n > 1))
-        yield by_block(numbers[hit], [names[hit], after[place][hit], mask[place][hit]], ["names", "after", "masks"])
+        yield grouped(numbers[hit], [names[hit], after[place][hit], mask[place][hit]], ["block", "names", "after", "masks"])
 
     def mark(block: pa.Table, verdicts: pa.Table) -> pa.Table:
         names, after, masks = (joined_bytes(verdicts.column(c), t) for c, t in (("names", np.int64), ("after", np.int64), ("masks", np.uint64)))
@@ -234,7 +238,7 @@ def windows_found(docs: DataFrame, kind: Windows, judge: Judge, rewrite: Rewrite
             covered.append((a, data, borders, np.cumsum(edges[:-1]) > 0))
         return rewrite(block, covered)
 
-    wanted = blocks.applyInArrow(anchors, "key long, block int, many boolean").repartition("key").mapInArrow(repeated, "block int, keys binary")
+    wanted = blocks.applyInArrow(anchors, "part int, keys binary, many binary, block int").repartition("part").mapInArrow(repeated, "block int, keys binary")
     pieces = blocks.cogroup(wanted.groupBy("block")).applyInArrow(cut, "key long, name long, text binary, first long, n long, block int")
     verdicts = pieces.repartition("key").mapInArrow(judged, "block int, names binary, after binary, masks binary")
     return blocks.cogroup(verdicts.groupBy("block")).applyInArrow(mark, schema)

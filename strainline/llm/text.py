@@ -1,6 +1,6 @@
 """Words, shingles and their hashes for Arrow batches of texts, computed with numpy.
 
-A batch is handled in slices of a few megabytes, so the arrays stay small whatever the size
+A batch is handled in small slices, so the arrays stay in the processor's cache whatever the size
 of the batch; a single longer text is one slice.
 """
 
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 300_000
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = np.zeros(256, bool)
 SPACES[[32, 9, 10, 11, 12, 13]] = True
