@@ -29,11 +29,10 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/strainline/{job}/{uuid.uuid4().hex}"
 
 
-def session_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")
+def utc_wall_clock(ts: Column) -> Column:
+    """An instant (TIMESTAMP) as UTC wall-clock time without zone (TIMESTAMP_NTZ).
 
-
-def utc_wall_clock(spark: SparkSession, ts: Column) -> Column:
-    """An instant (TIMESTAMP) as UTC wall-clock time without zone (TIMESTAMP_NTZ)."""
-    local = ts.cast("timestamp_ntz")
-    return F.convert_timezone(F.lit(session_zone(spark)), F.lit("UTC"), local)
+    Counted from the epoch, so the session's time zone and its changes don't matter.
+    """
+    seconds = (F.unix_micros(ts).cast("decimal(18,0)") * F.lit("0.000001").cast("decimal(7,6)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -33,6 +33,8 @@ def write_extract(df: DataFrame, path: str, order: Sequence[str]) -> dict:
     (
         observed.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)  # texts keep their blanks
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)

@@ -15,6 +15,7 @@ error, a timeout or any status other than 200; after failed attempt k the client
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import time
 import urllib.error
 import urllib.parse
@@ -69,7 +70,7 @@ def fetch_attempts(
             status, body = get(url, timeout)
             if status != 200:
                 error = f"HTTP {status} for url: {url}"
-        except OSError as err:
+        except (OSError, http.client.HTTPException) as err:  # a cut-off download is a failed attempt
             error = f"{type(err).__name__}: {err} for url: {url}"
         out.append({
             "metric_id": series_id,
@@ -108,8 +109,8 @@ def fetch_histories(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for series_id in batch["metric_id"]:
+                rows = []
                 url = series_url(base_url, series_id, api_key)
                 for row in fetch_attempts(series_id, url, get, max_attempts, base_delay, timeout):
                     if row["error_text"]:
@@ -117,10 +118,10 @@ def fetch_histories(
                             f"api_key={urllib.parse.quote_plus(api_key)}", API_KEY_MASK
                         )
                     rows.append(row)
-            yield pd.DataFrame(rows, columns=[
-                "metric_id", "attempt", "requested_at", "status_code", "latency_ms",
-                "body", "error_text",
-            ])
+                yield pd.DataFrame(rows, columns=[
+                    "metric_id", "attempt", "requested_at", "status_code", "latency_ms",
+                    "body", "error_text",
+                ])
 
     schema = (
         "metric_id string, attempt int, requested_at timestamp, status_code int, "

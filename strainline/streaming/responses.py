@@ -107,7 +107,7 @@ def ingest_responses(
             F.lit(0).cast("bigint").alias("src_pos"),
         )
         updates = fetching.latest_run_per_key(updates)
-        store.merge_into_store(spark, paths["facts"], updates, ordered=True)
+        store.merge_into_store(spark, paths["facts"], updates, batch_id, ordered=True)
     finally:
         attempts.unpersist()
 

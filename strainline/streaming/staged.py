@@ -30,7 +30,7 @@ def staged_paths(work_dir: str) -> dict[str, str]:
     }
 
 
-def merge_staged(spark: SparkSession, staged: DataFrame, store_path: str) -> None:
+def merge_staged(spark: SparkSession, staged: DataFrame, store_path: str, batch_id: int) -> None:
     """Merge the loadable rows of the staged batches in ``staged`` into the store."""
     latest = merge.latest_per_key(
         contract.loadable_batch(staged).select(*merge.FACT_KEY, "metric_value", "batch_id"),
@@ -45,7 +45,7 @@ def merge_staged(spark: SparkSession, staged: DataFrame, store_path: str) -> Non
         F.lit(0).cast("bigint").alias("src_pos"),
     ).persist()
     try:
-        store.merge_into_store(spark, store_path, updates, ordered=True)
+        store.merge_into_store(spark, store_path, updates, batch_id, ordered=True)
     finally:
         updates.unpersist()
 
@@ -67,7 +67,7 @@ def start_staged_merge(
             contract.batch_report(batch).write.mode("overwrite").parquet(
                 f"{paths['report']}/micro_batch={batch_id}"
             )
-            merge_staged(spark, batch, paths["facts"])
+            merge_staged(spark, batch, paths["facts"], batch_id)
         finally:
             batch.unpersist()
 
