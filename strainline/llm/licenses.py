@@ -42,7 +42,11 @@ def shingles(words: Column) -> Column:
 
 def bands(window: Column) -> Column:
     """The smallest hash of the window's shingles under each seed."""
-    return F.array(*[F.array_min(F.transform(window, lambda s, b=b: F.xxhash64(s, F.lit(b)))) for b in range(BANDS)])
+
+    def under(seed: int) -> Column:
+        return F.array_min(F.transform(window, lambda s: F.xxhash64(s, F.lit(seed))))
+
+    return F.array(*[under(seed) for seed in range(BANDS)])
 
 
 def notices_found(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, least: float = LEAST_CONTAINED) -> DataFrame:
