@@ -9,7 +9,7 @@ Layout:
     functions/  column expressions (parsing, rounding, periods, redaction)
     sources/    table readers with explicit schemas, payload parsing, HTTP and JDBC
     operators/  DataFrame -> DataFrame building blocks
-    sinks/      the bucketed fact store and CSV extracts
+    sinks/      the fact store and CSV extracts
     plans/      jobs that read tables from a folder and return a result DataFrame
     streaming/  Structured Streaming refreshes that keep the fact table current
 """

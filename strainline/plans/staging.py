@@ -62,7 +62,7 @@ def fact_upsert(
 ) -> DataFrame:
     """Merge the loadable staged batches into the fact table with one run stamp.
 
-    The merged table is written as a bucketed store in a fresh work folder and read
+    The merged table is written as a store in a fresh work folder and read
     back; ``stamp`` defaults to the current UTC time. The same input and stamp always
     give the same table.
     """

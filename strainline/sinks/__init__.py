@@ -1 +1 @@
-"""Where results go: the bucketed fact store and CSV extracts."""
+"""Where results go: the fact store and CSV extracts."""
