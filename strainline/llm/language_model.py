@@ -31,6 +31,8 @@ MOST_CONTEXTS, MOST_WORDS = 1_000_000, 4_000_000
 END = 255
 END_WORD = np.int64(1)
 SCORE_SLICE = 4_000_000
+#: Nodes estimated at once, which bounds the memory of intermediate results.
+AT_ONCE = 100_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -88,41 +90,94 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
+    out = np.zeros(len(ones))
+    for a in range(0, len(out), AT_ONCE):
+        zero, one = zeros[a : a + AT_ONCE], ones[a : a + AT_ONCE]
+        out[a : a + AT_ONCE] = log_gamma(zero + 0.5) + log_gamma(one + 0.5) - np.log(np.pi) - log_gamma(zero + one + 1.0)
+    return out
+
+
+def recent_first(runs: np.ndarray) -> np.ndarray:
+    """Turn the context of each run round, so that the byte just before the last counts most.
+
+    In this order the nodes that a context needs lie close together at every depth.
+    """
+    return (runs & ~np.uint64(255)).byteswap() | (runs & np.uint64(255))
+
+
+def squeezed(values: np.ndarray, ascending: bool) -> tuple:
+    """An array compressed to be sent; ascending numbers as their differences."""
+    data = np.diff(values, prepend=values.dtype.type(0)) if ascending else values
+    return values.dtype.str, len(values), ascending, pa.compress(data.tobytes(), "zstd", asbytes=True) if len(values) else b""
+
+
+def unsqueezed(kind: str, n: int, ascending: bool, data: bytes) -> np.ndarray:
+    if not n:
+        return np.zeros(0, kind)
+    values = np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd"), kind)
+    return np.cumsum(values, dtype=kind) if ascending else values
 
 
 class ContextTree:
-    """Nodes of all depths: keys (context and bits so far), chance of a one, own weight."""
+    """Nodes of all depths: keys (context and bits so far) and the chance that a one follows.
+
+    The chance mixes the estimates of all depths up to the node's own, so a score needs only
+    the deepest node known. The shorter contexts of a node have nodes too.
+    """
 
     def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """``levels[d]``: byte runs of ``d`` + 1 bytes and their counts."""
-        counts = []
-        for runs, n in levels:
-            keys, ones, total = [], [], []
-            for bit in range(8):
-                keys.append(self.nodes(runs, bit))
-                ones.append(n * self.bits(runs, bit))
-                total.append(n)
-            keys, place = np.unique(np.concatenate(keys), return_inverse=True)
-            counts.append((keys, np.bincount(place, np.concatenate(ones), len(keys)), np.bincount(place, np.concatenate(total), len(keys))))
-        self.levels: list = [None] * len(counts)
+        """``levels[d]``: byte runs of ``d`` + 1 bytes and their counts.
+
+        Levels are built one after the other from the longest contexts on, so only one
+        level's counts are in memory beside the finished nodes.
+        """
+        self.levels: list = [None] * len(levels)
         below = None
-        for depth in range(len(counts) - 1, -1, -1):
-            keys, ones, total = counts[depth]
+        for depth in range(len(levels) - 1, -1, -1):
+            runs, n = recent_first(levels[depth][0]), levels[depth][1]
+            order = np.argsort(runs)
+            runs = runs[order]
+            if below is None:
+                self.runs = runs
+            keys, ones, total = self.node_counts(runs, n[order])
             own = log_estimate(total - ones, ones)
-            weight, tree = np.ones(len(keys)), own
+            weight, tree = np.ones(len(keys), np.float32), own
             if below is not None and len(keys):
                 lower, lower_ones, lower_total, lower_tree = below
                 parent = np.searchsorted(keys, self.shorter(lower, depth))
                 rest = [np.maximum(x - np.bincount(parent, y, len(keys)), 0) for x, y in ((ones, lower_ones), (total, lower_total))]
                 deeper = np.bincount(parent, lower_tree, len(keys)) + log_estimate(np.maximum(rest[1] - rest[0], 0), rest[0])
                 tree = np.logaddexp(own, deeper) - np.log(2)
-                weight = np.exp(own - np.log(2) - tree)
-            self.levels[depth] = (keys, ((ones + 0.5) / (total + 1)).astype(np.float32), weight.astype(np.float32))
+                weight = np.exp(own - np.log(2) - tree).astype(np.float32)
+            self.levels[depth] = (keys, ((ones + 0.5) / (total + 1)).astype(np.float32), weight)
             below = keys, ones, total, tree
-        self.runs = levels[-1][0]
+        mixed, left, shorter = np.zeros(1), np.ones(1), None
+        for depth, (keys, ones, weight) in enumerate(self.levels):
+            parent = np.zeros(len(keys), int) if shorter is None else np.searchsorted(shorter, self.shorter(keys, depth - 1))
+            mixed, left = mixed[parent] + left[parent] * weight * ones, left[parent] * (1.0 - weight)
+            # Unseen longer contexts take over the estimate of the last one seen.
+            self.levels[depth], shorter = (keys, (mixed + left * ones).astype(np.float32)), keys
         self.scores = self.evaluate(self.runs)
 
+    def __getstate__(self) -> list:
+        return [[squeezed(x, k == 0) for k, x in enumerate(part)] for part in [*self.levels, (self.runs, self.scores)]]
+
+    def __setstate__(self, state: list) -> None:
+        *self.levels, (self.runs, self.scores) = [tuple(unsqueezed(*x) for x in part) for part in state]
+
+    @classmethod
+    def node_counts(cls, runs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes of ascending ``runs``, ascending, with how often a one and any bit follows."""
+        parts = []
+        for bit in range(8):  # the nodes of one bit are in the order of the runs
+            keys = cls.nodes(runs, bit)
+            at = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+            ones = np.where(cls.bits(runs, bit) > 0, n, 0)
+            parts.append((keys[at], *[np.add.reduceat(x, at) if len(at) else x for x in (ones, n)]))
+        keys, ones, total = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.argsort(keys)
+        return keys[order], ones[order], total[order]
+
     @staticmethod
     def nodes(runs: np.ndarray, bit: int) -> np.ndarray:
         """Context and the node of the byte's first ``bit`` bits, numbered 1 to 255."""
@@ -134,31 +189,37 @@ class ContextTree:
 
     @staticmethod
     def shorter(keys: np.ndarray, depth: int) -> np.ndarray:
-        return keys & np.uint64((1 << (8 * (depth + 1))) - 1)
+        """The same nodes with only the last ``depth`` bytes of context."""
+        return keys & np.uint64(255 | (((1 << 8 * depth) - 1) << 8 * (DEPTH + 1 - depth)))
 
     def evaluate(self, runs: np.ndarray) -> np.ndarray:
-        """Log10 of the chance of each run's last byte after the bytes before it."""
+        """Log10 of the chance of each run's last byte; ``runs`` have recent bytes first."""
         out = np.zeros(len(runs))
         for bit in range(8):
             node, one = self.nodes(runs, bit), self.bits(runs, bit) > 0
-            chance, left, last = np.zeros(len(runs)), np.ones(len(runs)), np.full(len(runs), 0.5)
-            alive = np.arange(len(runs))
-            for depth, (keys, ones, weight) in enumerate(self.levels):
-                if not len(keys) or not len(alive):
-                    break
-                wanted = self.shorter(node[alive], depth)
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                known = keys[at] == wanted
-                alive, at = alive[known], at[known]
-                chance[alive] += left[alive] * weight[at] * ones[at]
-                left[alive] *= 1 - weight[at].astype(np.float64)
-                last[alive] = ones[at]
-            chance += left * last  # unseen longer contexts take over the estimate of the last one seen
-            out += np.log10(np.where(one, chance, 1 - chance))
+            chance, alive = np.full(len(runs), 0.5, np.float32), np.arange(len(runs))
+            self.deepest(node, alive, chance, 0, DEPTH)
+            out += np.log10(np.where(one, chance, 1 - chance).astype(np.float64))
         return out
 
+    def deepest(self, node: np.ndarray, alive: np.ndarray, chance: np.ndarray, low: int, high: int) -> None:
+        """Set the chance at the deepest known node between two depths, halving the range."""
+        if low > high or not len(alive):
+            return
+        depth = (low + high) // 2
+        keys, chances = self.levels[depth]
+        known = np.zeros(len(alive), bool)
+        if len(keys):
+            wanted = self.shorter(node[alive], depth)
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            known = keys[at] == wanted
+            chance[alive[known]] = chances[at[known]]
+        self.deepest(node, alive[known], chance, depth + 1, high)
+        self.deepest(node, alive[~known], chance, low, depth - 1)
+
     def score(self, runs: np.ndarray) -> np.ndarray:
-        distinct, place = np.unique(runs, return_inverse=True)
+        """Log10 of the chance of each run's last byte after the bytes before it."""
+        distinct, place = np.unique(recent_first(runs), return_inverse=True)
         out = np.zeros(len(distinct))
         at = np.minimum(np.searchsorted(self.runs, distinct), max(len(self.runs) - 1, 0))
         known = self.runs[at] == distinct if len(self.runs) else np.zeros(len(distinct), bool)

@@ -188,7 +188,7 @@ def test_chances_of_all_bytes_add_up():
     tree = language_model.ContextTree(levels)
     for context in (b"d the ", b"zzzzzz", b"he cat"):
         every = np.array([int.from_bytes(context + bytes([x]), "big") for x in range(256)], np.uint64)
-        assert (10 ** tree.evaluate(every)).sum() == pytest.approx(1, abs=1e-5)
+        assert (10 ** tree.score(every)).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_quality_on_unseen_documents(spark):
