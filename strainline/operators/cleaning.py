@@ -122,13 +122,19 @@ def delivery_outcomes(clean: DataFrame) -> DataFrame:
     )
 
 
-def loadable_readings(clean: DataFrame) -> DataFrame:
+def rejected_deliveries(clean: DataFrame) -> DataFrame:
+    """``delivery_id, metric_id`` of the deliveries that hold an overflowing value."""
+    return delivery_outcomes(clean).filter("rejected").select("delivery_id", "metric_id")
+
+
+def loadable_readings(clean: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Valid readings of deliveries that are not rejected, with the stored value.
 
-    The rejected deliveries are found by an aggregate and removed by an anti join; the
-    rejected set is small, so adaptive execution broadcasts it when it fits.
+    The rejected deliveries are given or found by an aggregate, and removed by an anti
+    join; the rejected set is small, so adaptive execution broadcasts it when it fits.
     """
-    rejected = delivery_outcomes(clean).filter("rejected").select("delivery_id", "metric_id")
+    if rejected is None:
+        rejected = rejected_deliveries(clean)
     return (
         clean.join(rejected, ["delivery_id", "metric_id"], "left_anti")
         .withColumn("stored_value", quantize("metric_value"))

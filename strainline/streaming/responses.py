@@ -21,17 +21,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from strainline.operators import cleaning
 from strainline.plans import fetching
 from strainline.presets import MAX_ATTEMPTS
 from strainline.schemas import API_RESPONSES, INGEST_REPORT
 from strainline.sinks import store
-from strainline.streaming.common import file_stream, run_batches
+from strainline.streaming.common import MICRO_BATCH, file_stream, init_parts, read_parts, run_batches
 
 PAIR = fetching.PAIR
-MICRO_BATCH = "micro_batch"
 
 
 def response_paths(work_dir: str) -> dict[str, str]:
@@ -43,25 +41,6 @@ def response_paths(work_dir: str) -> dict[str, str]:
     }
 
 
-def _with_part(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField(MICRO_BATCH, LongType())])
-
-
-def _init_parts(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create ``path`` with an empty part numbered -1, so it can be read before any batch."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/{MICRO_BATCH}=-1")
-
-
-def _read_parts(spark: SparkSession, path: str, schema: StructType, upto: int) -> DataFrame:
-    """Rows of the micro-batch folders below ``path`` numbered up to ``upto``.
-
-    Folders of later numbers can only be left by a run that stopped before committing
-    them; they are ignored and overwritten when those micro-batches run again.
-    """
-    parts = spark.read.schema(_with_part(schema)).parquet(path)
-    return parts.filter(F.col(MICRO_BATCH) <= upto).drop(MICRO_BATCH)
-
-
 def decided_pairs(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """The (run, series) pairs whose outcome is settled by the attempts seen so far."""
     ok = (F.col("status_code") == 200) & (F.col("attempt") <= max_attempts)
@@ -83,10 +62,10 @@ def ingest_responses(
 ) -> None:
     """Apply one micro-batch of responses (see the module notes)."""
     batch.write.mode("overwrite").parquet(f"{paths['landed']}/{MICRO_BATCH}={batch_id}")
-    landed = _read_parts(spark, paths["landed"], API_RESPONSES, batch_id)
+    landed = read_parts(spark, paths["landed"], API_RESPONSES, batch_id)
 
     touched = cleaning.restrict_to_catalog(batch.select(*PAIR).distinct(), catalog)
-    earlier = _read_parts(spark, paths["report"], INGEST_REPORT, batch_id - 1)
+    earlier = read_parts(spark, paths["report"], INGEST_REPORT, batch_id - 1)
     touched = touched.join(earlier.select(*PAIR), PAIR, "left_anti")
     attempts = landed.join(touched, PAIR, "left_semi").persist()
     try:
@@ -123,8 +102,8 @@ def start_response_ingest(
 ):
     paths = response_paths(work_dir)
     store.init_store(start_facts, paths["facts"])
-    _init_parts(spark, paths["landed"], API_RESPONSES)
-    _init_parts(spark, paths["report"], INGEST_REPORT)
+    init_parts(spark, paths["landed"], API_RESPONSES)
+    init_parts(spark, paths["report"], INGEST_REPORT)
     ids = catalog.select("metric_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
