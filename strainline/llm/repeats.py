@@ -31,6 +31,8 @@ BLOCK_BYTES = 4_000_000
 SLICE = 60_000
 #: Anchors are compared in groups, one for so many bytes of text.
 GROUP_BYTES = 16_000_000
+#: Segments are judged in parts of about this size, which fit the processor's cache.
+JUDGED_BYTES = 400_000
 NO_DOCUMENT = np.iinfo(np.int64).max
 _LOW = np.uint64(2**24 - 1)
 
@@ -126,6 +128,18 @@ def joined_bytes(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def by_anchor(pieces: pa.Table) -> Iterator[np.ndarray]:
+    """Row numbers of ``pieces`` in parts of about ``JUDGED_BYTES``; no ``key`` is in two parts."""
+    keys = pieces.column("key").to_numpy()
+    order = np.argsort(keys, kind="stable")
+    ends = np.cumsum(pc.binary_length(pieces.column("text")).to_numpy()[order], dtype=np.int64)
+    borders = np.flatnonzero(np.diff(keys[order])) + 1
+    part = ends[borders - 1] // JUDGED_BYTES
+    cuts = borders[np.diff(part, prepend=0) > 0].tolist()
+    for a, b in zip([0, *cuts], [*cuts, len(order)], strict=True):
+        yield order[a:b]
+
+
 Judge = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 Rewrite = Callable[[pa.Table, list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]], pa.Table]
 
@@ -209,7 +223,10 @@ def windows_found(docs: DataFrame, kind: Windows, judge: Judge, rewrite: Rewrite
         earliest = np.full(len(order), NO_DOCUMENT)
         np.minimum.at(earliest, place, first)
         counts = np.bincount(place, n, len(order)).astype(np.int64)
-        after, mask = judge(distinct.append_column("first", pa.array(earliest)).append_column("n", pa.array(counts)))
+        after, mask = np.zeros(len(order), np.int64), np.zeros(len(order), np.uint64)
+        distinct = distinct.append_column("first", pa.array(earliest)).append_column("n", pa.array(counts))
+        for some in by_anchor(distinct):
+            after[some], mask[some] = judge(distinct.take(pa.array(some)))
         hit = (mask[place] != 0) | (after[place] < first) | ((after[place] == first) & (n > 1))
         yield grouped(numbers[hit], [names[hit], after[place][hit], mask[place][hit]], ["block", "names", "after", "masks"])
 
