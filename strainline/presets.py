@@ -21,11 +21,13 @@ GENERAL_PAIR_IDS = ("CPINDEX_M", "RGDP_Q")
 INDEX_VIEW = "vw_systemic_strain_zscore"
 PAIR_VIEW = "vw_systemic_financial_strain"
 
-# Fact table contract: id length, value type and the largest storable magnitude.
+# Fact table contract: id length and value type.
 MAX_ID_LENGTH = 20
 VALUE_TYPE = "decimal(12,4)"
-VALUE_LIMIT = 100_000_000
 
 # Retry rule of the fetch client.
 MAX_ATTEMPTS = 3
 BASE_DELAY_SECONDS = 2
+
+# The longest lead, in quarters, at which a series is held against the delinquency rate.
+MAX_LEAD = 8

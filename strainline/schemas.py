@@ -5,7 +5,6 @@ loudly instead of being inferred differently from run to run.
 """
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -76,12 +75,15 @@ STAGED_UPDATES = StructType([
     StructField("metric_value", DoubleType()),
 ])
 
-# The part of an API payload that is loaded: an array of date/value texts.
-OBSERVATION_ELEMENT = StructType([
+RUN_OBSERVATION_ROWS = StructType([
+    StructField("delivery_id", LongType()),
+    StructField("run_id", LongType()),
+    StructField("delivered_at", TimestampType()),
+    StructField("metric_id", StringType()),
+    StructField("pos", LongType()),
     StructField("date", StringType()),
     StructField("value", StringType()),
 ])
-PAYLOAD = StructType([StructField("observations", ArrayType(OBSERVATION_ELEMENT))])
 
 # The per (run, series) report of the response ingest.
 INGEST_REPORT = StructType([
@@ -101,6 +103,7 @@ TABLES = {
     "indicator_facts": INDICATOR_FACTS,
     "panel_facts": PANEL_FACTS,
     "staged_updates": STAGED_UPDATES,
+    "run_observation_rows": RUN_OBSERVATION_ROWS,
 }
 
 FACT_COLUMNS = [f.name for f in INDICATOR_FACTS.fields]

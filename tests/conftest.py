@@ -21,6 +21,7 @@ TABLES = [
     "indicator_facts",
     "panel_facts",
     "staged_updates",
+    "run_observation_rows",
 ]
 
 
