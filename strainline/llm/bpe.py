@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from strainline.llm.text import byte_values, flat, slices
 #: One position in 2**CUT_BITS ends a chunk.
 CUT_BITS = 7
 #: Distinct words and chunks whose encoding a task remembers; it starts afresh when full.
-KEPT_WORDS, KEPT_CHUNKS = 300_000, 60_000
+KEPT_WORDS, KEPT_CHUNKS = 800_000, 60_000
 ENCODED_SCHEMA = "doc_id long, ids binary, decoded string"
 
 
@@ -55,6 +56,8 @@ class ChunkEncoder:
     """Token ids and decoded text of whole texts, put together from encoded chunks."""
 
     def __init__(self, path: str) -> None:
+        # Every core runs a task already; more threads in each would only wait for one another.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -65,18 +68,33 @@ class ChunkEncoder:
             raise ValueError(f"{path}: the vocabulary must drop blanks and decode by joining tokens")
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.names = [self.tokenizer.id_to_token(i) for i in range(size)]
+        self.ends_word = np.array([name.endswith("</w>") for name in self.names])
         self.words: dict[bytes, tuple[bytes, str]] = {}
         self.chunks: dict[bytes, tuple[bytes, str]] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words not seen before, all in one call."""
+        """Encode the words not seen before.
+
+        A word of plain letters has one token that ends a word, its last. Such words are encoded
+        as one text and parted there; others are encoded each for itself.
+        """
         if len(self.words) + len(words) > KEPT_WORDS:
             self.words = {}
-        new, names = [w for w in words if w not in self.words], self.names
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found, strict=True):
-            ids = encoding.ids
-            self.words[word] = np.array(ids, "<u4").tobytes(), " ".join([names[i] for i in ids])
+        new = [w for w in words if w not in self.words]
+        plain = [w for w in new if w.isalpha()]
+        ids = self.tokenizer.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)[0].ids
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist() if ids else []
+        self.keep(plain, ids, ends)
+        others = [w for w in new if not w.isalpha()]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)]
+        self.keep(others, list(chain.from_iterable(found)), list(accumulate(map(len, found))))
+
+    def keep(self, words: list[bytes], ids: list[int], ends: list[int]) -> None:
+        """Remember the words, whose ids follow each other in ``ids`` and end at ``ends``."""
+        packed, names, a = np.array(ids, "<u4").tobytes(), [self.names[i] for i in ids], 0
+        for word, b in zip(words, ends, strict=True):
+            self.words[word] = packed[4 * a : 4 * b], " ".join(names[a:b])
+            a = b
 
     def joined(self, pieces: list[tuple[bytes, str]]) -> tuple[bytes, str]:
         return b"".join([x[0] for x in pieces]), " ".join([x[1] for x in pieces if x[1]])
