@@ -107,4 +107,4 @@ def without_later_copies(docs: DataFrame, length: int = LENGTH, gram: int = GRAM
         columns = zip(*rows, strict=True) if rows else ([], [], [], [])
         return pa.table({"doc_id": block.column("doc_id")} | {n: pa.array(c, t) for n, c, t in zip(names, columns, types, strict=True)})
 
-    return windows_found(docs, Windows(False, length, gram), judge, rewrite, SCHEMA)
+    return windows_found(docs, Windows(False, length, gram), judge, rewrite, SCHEMA, all_copies=False)

@@ -10,8 +10,11 @@ windows of one anchor lie side by side: they form a segment. The search has five
 4. segments with the same anchor meet, and the caller's ``judge`` decides on their windows,
 5. every block marks the windows found and rewrites its documents.
 
-Texts are shuffled once, into blocks; all steps on texts use that shuffle. A passage in a third
-of all documents sends one row per block, not one per document.
+Texts are shuffled once, into blocks; all steps on texts use that shuffle.
+
+Beside a passage that very many documents share, the anchor is the same but the text around it
+is not. The segments of such an anchor are taken apart into single windows, which meet by the hash
+of the whole window and need no text: equal windows still meet, and no task gets all of them.
 """
 
 from __future__ import annotations
@@ -33,7 +36,11 @@ SLICE = 60_000
 GROUP_BYTES = 16_000_000
 #: Segments are judged in parts of about this size, which fit the processor's cache.
 JUDGED_BYTES = 400_000
+#: The windows of an anchor that occurs more often meet one by one.
+MOST_TOGETHER = 10_000
 NO_DOCUMENT = np.iinfo(np.int64).max
+#: Stands for the anchor of segments that are not taken apart.
+TOGETHER = np.int64(-1)
 _LOW = np.uint64(2**24 - 1)
 
 
@@ -72,8 +79,15 @@ def symbols(data: np.ndarray, borders: np.ndarray, words: bool) -> tuple[np.ndar
     return byte_values(data), places[:-1], places[1:], borders
 
 
-def segments(data: np.ndarray, borders: np.ndarray, kind: Windows) -> Segments:
-    """All segments of the texts between ``borders``."""
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is ascending."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def segments(data: np.ndarray, borders: np.ndarray, kind: Windows, apart: np.ndarray | None = None) -> Segments:
+    """All segments of the texts between ``borders``; for anchors in ``apart``, every window is one."""
     values, begins, ends, inner = symbols(data, borders, kind.words)
     n, places = len(values) - kind.length + 1, kind.length - kind.gram + 1
     if n <= 0:
@@ -95,6 +109,13 @@ def segments(data: np.ndarray, borders: np.ndarray, kind: Windows) -> Segments:
     over = whole.copy()
     over[:-1] &= ~whole[1:] | new[1:]
     first, last = np.flatnonzero(new), np.flatnonzero(over)
+    if apart is not None and len(apart):
+        single = among(least[first] >> np.uint64(24), apart)
+        windows = np.where(single, last - first + 1, 1)
+        nth = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        first, last, single = (np.repeat(x, windows) for x in (first, last, single))
+        first = first + nth
+        last = np.where(single, first, last)
     up, down = powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:-1], out=sums[1:])
@@ -144,55 +165,68 @@ Judge = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 Rewrite = Callable[[pa.Table, list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]], pa.Table]
 
 
-def windows_found(docs: DataFrame, kind: Windows, judge: Judge, rewrite: Rewrite, schema: str) -> DataFrame:
+def windows_found(docs: DataFrame, kind: Windows, judge: Judge, rewrite: Rewrite, schema: str, all_copies: bool) -> DataFrame:
     """Run the five steps on ``docs`` (``doc_id``, ``text``); null texts count as empty.
 
     ``judge`` gets distinct segments (``key``, ``name``, ``text``, ``first`` document and
     number ``n`` of occurrences) and returns for each a document and a mask of windows: in
     later documents than that one all windows of the segment count as found, in the others
-    those of the mask. ``rewrite`` gets a block and, for each slice, the number of its first
+    those of the mask. ``all_copies`` says the same of windows that meet one by one: whether every
+    copy counts as found or only those in later documents than the first. ``rewrite`` gets a block and, for each slice, the number of its first
     text, its bytes, borders and which symbols found windows cover, and returns the result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // BLOCK_BYTES)).cast("int"))
-    blocks, groups = dealt.groupBy("block"), 1 + size // GROUP_BYTES
+    blocks, groups, most = dealt.groupBy("block"), 1 + size // GROUP_BYTES, MOST_TOGETHER
 
     def anchors(block: pa.Table) -> pa.Table:
         found = [segments(data, borders, kind).key for _, data, borders in in_slices(block)]
         keys, n = np.unique(np.concatenate(found), return_counts=True)
-        rows = grouped((keys % np.uint64(groups)).astype(np.int32), [keys, n > 1], ["part", "keys", "many"])
+        rows = grouped((keys % np.uint64(groups)).astype(np.int32), [keys, np.minimum(n, 65535).astype(np.uint16)], ["part", "keys", "times"])
         return pa.Table.from_batches([rows]).append_column("block", pa.array(np.full(rows.num_rows, block.column("block")[0].as_py(), np.int32)))
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
         if parts:
             rows = pa.concat_tables(parts)
-            keys, many = joined_bytes(rows.column("keys"), np.uint64), joined_bytes(rows.column("many"), bool)
+            keys, times = joined_bytes(rows.column("keys"), np.uint64), joined_bytes(rows.column("times"), np.uint16)
             numbers = np.repeat(rows.column("block").to_numpy(), pc.binary_length(rows.column("keys")).to_numpy() // 8)
             order = np.argsort(keys)
-            keys, numbers, many = keys[order], numbers[order], many[order]
-            same = keys[1:] == keys[:-1]
-            keep = many | np.r_[False, same] | np.r_[same, False]
-            yield grouped(numbers[keep], [keys[keep]], ["block", "keys"])
+            keys, numbers, times = keys[order], numbers[order], times[order]
+            at = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            total = np.repeat(np.add.reduceat(times, at, dtype=np.int64), np.diff(at, append=len(keys)))
+            keep = total > 1
+            yield grouped(numbers[keep], [keys[keep], total[keep] > most], ["block", "keys", "apart"])
 
     def cut(block: pa.Table, wanted: pa.Table) -> pa.Table:
-        keys = np.sort(joined_bytes(wanted.column("keys"), np.uint64))
-        out: dict[str, list] = {x: [] for x in ("key", "name", "text", "first", "n")}
+        keys = joined_bytes(wanted.column("keys"), np.uint64)
+        apart, keys = np.sort(keys[joined_bytes(wanted.column("apart"), bool)]), np.sort(keys)
+        out: dict[str, list] = {x: [] for x in ("key", "name", "text", "first", "n", "anchor")}
+        singles = []
         if block.num_rows and len(keys):
             block = block.sort_by("doc_id")
             ids = block.column("doc_id").to_numpy()
             for a, data, borders in in_slices(block):
-                found = segments(data, borders, kind)
-                at = np.minimum(np.searchsorted(keys, found.key), len(keys) - 1)
-                some = np.flatnonzero(keys[at] == found.key)
+                found = segments(data, borders, kind, apart)
+                some = np.flatnonzero(among(found.key, keys))
                 name, first, n = np.unique(found.name[some], return_index=True, return_counts=True)
                 some, everything = some[first], data.tobytes()
+                single = among(found.key[some], apart)
+                singles.append((name[single], found.key[some[single]], ids[a + found.text[some[single]]], n[single]))
+                some, name, n = some[~single], name[~single], n[~single]
                 out["key"].append(found.key[some])
                 out["name"].append(name)
                 out["first"].append(ids[a + found.text[some]])
                 out["n"].append(n)
+                out["anchor"].append(np.full(len(n), TOGETHER))
                 out["text"] += [everything[x:y] for x, y in zip(found.begin[some].tolist(), found.end[some].tolist(), strict=True)]
+            # Documents are in order, so the first of equal windows is in the smallest one.
+            names, anchor, first, n = (np.concatenate(x) for x in zip(*singles, strict=True))
+            name, at, place = np.unique(names, return_index=True, return_inverse=True)
+            for column, values in (("key", name), ("name", name), ("first", first[at]), ("n", np.bincount(place, n, len(name)).astype(np.int64)), ("anchor", anchor[at].view(np.int64))):
+                out[column].append(values)
+            out["text"] += [b""] * len(name)
         merged = {k: np.concatenate(v) if v else np.zeros(0, np.int64) for k, v in out.items() if k != "text"}
         number = (block if block.num_rows else wanted).column("block")[0].as_py()
         return pa.table(
@@ -202,6 +236,7 @@ def windows_found(docs: DataFrame, kind: Windows, judge: Judge, rewrite: Rewrite
                 "text": pa.array(out["text"], pa.binary()),
                 "first": pa.array(merged["first"], pa.int64()),
                 "n": pa.array(merged["n"], pa.int64()),
+                "anchor": pa.array(merged["anchor"], pa.int64()),
                 "block": pa.array(np.full(len(out["text"]), number, np.int32)),
             }
         )
@@ -211,11 +246,11 @@ def windows_found(docs: DataFrame, kind: Windows, judge: Judge, rewrite: Rewrite
         for batch in batches:  # of equal segments, one text is kept
             names = batch.column("name").to_pylist()
             new = [k for k, x in enumerate(names) if x not in known and not known.add(x)]
-            texts.append(pa.table({"name": batch.column("name"), "key": batch.column("key"), "text": batch.column("text")}).take(pa.array(new, pa.int64())))
-            held.append([batch.column(x).to_numpy() for x in ("name", "first", "n", "block")])
+            texts.append(pa.table({"name": batch.column("name"), "key": batch.column("key"), "text": batch.column("text"), "anchor": batch.column("anchor")}).take(pa.array(new, pa.int64())))
+            held.append([batch.column(x).to_numpy() for x in ("name", "first", "n", "block", "anchor")])
         if not known:
             return
-        names, first, n, numbers = (np.concatenate(x) for x in zip(*held, strict=True))
+        names, first, n, numbers, anchors = (np.concatenate(x) for x in zip(*held, strict=True))
         distinct = pa.concat_tables(texts).combine_chunks()
         distinct = distinct.take(pc.sort_indices(distinct, [("name", "ascending")]))
         order = np.sort(distinct.column("name").to_numpy())
@@ -225,13 +260,19 @@ def windows_found(docs: DataFrame, kind: Windows, judge: Judge, rewrite: Rewrite
         counts = np.bincount(place, n, len(order)).astype(np.int64)
         after, mask = np.zeros(len(order), np.int64), np.zeros(len(order), np.uint64)
         distinct = distinct.append_column("first", pa.array(earliest)).append_column("n", pa.array(counts))
-        for some in by_anchor(distinct):
-            after[some], mask[some] = judge(distinct.take(pa.array(some)))
+        single = distinct.column("anchor").to_numpy() != TOGETHER
+        after[single] = NO_DOCUMENT if all_copies else earliest[single]
+        mask[single] = (counts[single] > 1) & all_copies
+        together = np.flatnonzero(~single)
+        for some in by_anchor(distinct.take(pa.array(together))) if len(together) else ():
+            after[together[some]], mask[together[some]] = judge(distinct.take(pa.array(together[some])))
         hit = (mask[place] != 0) | (after[place] < first) | ((after[place] == first) & (n > 1))
-        yield grouped(numbers[hit], [names[hit], after[place][hit], mask[place][hit]], ["block", "names", "after", "masks"])
+        yield grouped(numbers[hit], [names[hit], after[place][hit], mask[place][hit], anchors[hit]], ["block", "names", "after", "masks", "anchors"])
 
     def mark(block: pa.Table, verdicts: pa.Table) -> pa.Table:
         names, after, masks = (joined_bytes(verdicts.column(c), t) for c, t in (("names", np.int64), ("after", np.int64), ("masks", np.uint64)))
+        apart = np.unique(joined_bytes(verdicts.column("anchors"), np.int64))
+        apart = apart[apart != TOGETHER].view(np.uint64)
         order = np.argsort(names)
         names, after, masks = names[order], after[order], masks[order]
         ids, covered = block.column("doc_id").to_numpy(), []
@@ -239,7 +280,7 @@ def windows_found(docs: DataFrame, kind: Windows, judge: Judge, rewrite: Rewrite
             values = len(symbols(data, borders, True)[0]) if kind.words else len(data)
             edges = np.zeros(values + 1, np.int32)
             if len(names):
-                found = segments(data, borders, kind)
+                found = segments(data, borders, kind, apart)
                 name = found.name.view(np.int64)
                 at = np.minimum(np.searchsorted(names, name), len(names) - 1)
                 some = np.flatnonzero(names[at] == name)
@@ -255,9 +296,9 @@ def windows_found(docs: DataFrame, kind: Windows, judge: Judge, rewrite: Rewrite
             covered.append((a, data, borders, np.cumsum(edges[:-1]) > 0))
         return rewrite(block, covered)
 
-    wanted = blocks.applyInArrow(anchors, "part int, keys binary, many binary, block int").repartition("part").mapInArrow(repeated, "block int, keys binary")
-    pieces = blocks.cogroup(wanted.groupBy("block")).applyInArrow(cut, "key long, name long, text binary, first long, n long, block int")
-    verdicts = pieces.repartition("key").mapInArrow(judged, "block int, names binary, after binary, masks binary")
+    wanted = blocks.applyInArrow(anchors, "part int, keys binary, times binary, block int").repartition("part").mapInArrow(repeated, "block int, keys binary, apart binary")
+    pieces = blocks.cogroup(wanted.groupBy("block")).applyInArrow(cut, "key long, name long, text binary, first long, n long, anchor long, block int")
+    verdicts = pieces.repartition("key").mapInArrow(judged, "block int, names binary, after binary, masks binary, anchors binary")
     return blocks.cogroup(verdicts.groupBy("block")).applyInArrow(mark, schema)
 
 

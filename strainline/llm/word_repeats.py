@@ -76,4 +76,4 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, kee
             {"doc_id": block.column("doc_id"), "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(gone, pa.int64()), "kept": pa.array(kept, pa.string())}
         )
 
-    return windows_found(docs, Windows(True, length, gram), judge, rewrite, SCHEMA)
+    return windows_found(docs, Windows(True, length, gram), judge, rewrite, SCHEMA, all_copies=True)

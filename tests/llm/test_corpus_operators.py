@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from strainline.llm import bpe, byte_repeats, fingerprints, jaccard, language_model, licenses, packing, quality, vectors, word_repeats
+from strainline.llm import bpe, byte_repeats, fingerprints, jaccard, language_model, licenses, packing, quality, repeats, vectors, word_repeats
 from strainline.llm.components import smallest_reachable
 
 # Clashing names of columns that the operators use themselves.
@@ -73,6 +73,29 @@ def test_all_copies_of_long_passages_go(docs, no_docs):
     assert word_repeats.without_repeats(no_docs).count() == 0
 
 
+def test_windows_of_common_anchors_meet_one_by_one(docs, spark, monkeypatch):
+    """A passage between words that differ in every document, and all texts, give the same results."""
+    passage = " ".join(f"shared{k}" for k in range(40))
+    edges = spark.createDataFrame([(100 + k, " ".join([*[f"a{k}x{i}" for i in range(40)], passage, *[f"b{k}x{i}" for i in range(40)]])) for k in range(60)], "doc_id long, text string")
+    every, judged = docs.select("doc_id", "text").union(edges), spark.sparkContext.accumulator(0)
+    for module, find in ((byte_repeats, byte_repeats.without_later_copies), (word_repeats, word_repeats.without_repeats)):
+        expected = by_id(find(every))
+        found = repeats.windows_found
+
+        def watched(docs, kind, judge, *rest, found=found, **more):
+            def most(pieces):
+                judged.add(int(np.unique(pieces.column("key").to_numpy(), return_counts=True)[1].max() > 40))
+                return judge(pieces)
+
+            return found(docs, kind, most, *rest, **more)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(repeats, "MOST_TOGETHER", 20)
+            patch.setattr(module, "windows_found", watched)
+            assert by_id(find(every)) == expected
+    assert judged.value == 0
+
+
 def test_encoding_agrees_with_the_library(docs, no_docs):
     from tokenizers import Tokenizer
 
