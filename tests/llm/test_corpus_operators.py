@@ -247,3 +247,16 @@ def test_license_notices(spark, no_docs):
     found = licenses.notices_found(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {(r.doc_id, r.license, r.first_word) for r in found.collect()} == {(1, "MIT", 2), (2, "CC-BY-NC-4.0", 0)}
     assert licenses.notices_found(no_docs).count() == 0
+
+
+def test_edited_license_texts(spark):
+    """Long templates with every 40th word changed, between other words, are found as what they are."""
+    known = [*licenses.HEADERS, *licenses.full_texts()]
+    around = " ".join(f"w{k}" for k in range(30))
+    edited = [" ".join("changed" if k % 40 == 39 else w for k, w in enumerate(text.split())) for _, text in known]
+    rows = [(k, f"{around} {text} {around}") for k, text in enumerate(edited)]
+    # The same id twice: neither half has enough of the text.
+    halves = dict(known)["MIT"].split()
+    rows += [(900, " ".join(halves[:80])), (900, " ".join(halves[80:]))]
+    found = licenses.notices_found(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (name, _) in enumerate(known)]
