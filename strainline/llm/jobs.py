@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainline.llm import bpe, byte_repeats, fingerprints, jaccard, language_model, licenses, packing, quality, vectors, word_repeats
+from strainline.llm import (
+    bpe,
+    byte_repeats,
+    fingerprints,
+    jaccard,
+    language_model,
+    licenses,
+    packing,
+    periodic,
+    quality,
+    toxicity,
+    vectors,
+    word_repeats,
+)
 from strainline.llm.storage import stored
 
 
@@ -86,3 +99,27 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """List the license notices in every document."""
     return licenses.notices_found(table(spark, folder, "documents"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Count the periodic runs of every text, describe the one of most periods and digest all."""
+    best = F.expr("array_max(transform(runs, r -> struct(r.length / r.period as periods, -r.start as start, -r.period as period, r.length as length)))")
+    lines = F.expr("array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n'), '')")
+    found = periodic.without_repetition(docs).withColumn("best", best)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity, learning from three quarters of the labelled ones."""
+    labels = table(spark, folder, "labels").filter(fold(F.col("doc_id"), 4) != 2)
+    found = toxicity.scored(table(spark, folder, "documents"), labels)
+    return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))

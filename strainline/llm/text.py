@@ -96,6 +96,15 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = True) -> np.
     return mix(sums * down[starts])
 
 
+def lower_sums(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each start on; letters A to Z count as a to z."""
+    up, _ = powers(size)
+    out = np.zeros(len(starts), np.uint64)
+    for k in range(size):
+        out += _LOWER[data[starts + k]] * up[k]
+    return out
+
+
 def ngram_hashes(symbols: np.ndarray, n: int) -> np.ndarray:
     """A hash of every run of ``n`` symbols, by its first position; empty when there are fewer."""
     if len(symbols) < n:
