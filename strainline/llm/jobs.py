@@ -18,6 +18,7 @@ from strainline.llm import (
     licenses,
     packing,
     periodic,
+    prefix_trie,
     quality,
     toxicity,
     vectors,
@@ -123,3 +124,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").filter(fold(F.col("doc_id"), 4) != 2)
     found = toxicity.scored(table(spark, folder, "documents"), labels)
     return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def conversation_nodes(turns: DataFrame, without_turns: DataFrame | None = None) -> DataFrame:
+    """The trie of conversation prefixes, with what each subtree saves."""
+    return prefix_trie.prefix_trie(turns, without_turns).withColumnRenamed("saved_bytes", "saved_tokens").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
+    )
