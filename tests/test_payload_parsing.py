@@ -20,6 +20,17 @@ BODIES = {
     '{"observations":null}': "null",
     "[1]": "not_object",
     ROW[:-4]: "corrupt",
+    # Objects that repeat a name: the last value counts.
+    '{"units":"a","units":"b",' + ROW[1:]: "rows",
+    '{"observations":null,' + ROW[1:]: "rows",
+    ROW[:-1] + ',"observations":null}': "null",
+    ROW[:-1] + ',"observations":[]}': "empty",
+    ROW[:-1] + ',"observations":{"date":"2026-01-01"}}': "corrupt",
+    '{"count":1,"count":2}': "empty",
+    '[{"count":1,"count":2}]': "not_object",
+    '{"units":"a","units":"b",' + ROW[1:-4]: "corrupt",
+    '{"units":"a","units":"b"} {}': "corrupt",
+    '{"units":"a","units":"b"},"more":1': "corrupt",
 }
 
 
@@ -29,10 +40,17 @@ def test_body_outcomes(spark):
     assert found == BODIES | {None: "corrupt"}
 
 
+def test_last_value_of_a_repeated_name_counts(spark):
+    body = '{"observations":[{"date":"x","value":"1","date":"2026-01-01"},{"value":null}],"units":"a","units":"b"}'
+    (found,) = with_payload(spark.createDataFrame([(body,)], "body string")).collect()
+    assert [tuple(x) for x in found.observations] == [("2026-01-01", "1"), (None, None)]
+    assert found.elements == 2
+
+
 def test_body_is_parsed_once(spark):
     bodies = spark.createDataFrame([(ROW,)], "body string")
     plan = with_payload(bodies).filter("outcome = 'rows'")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count('"end":0') == 1
+    assert plan.lower().count("parsejson(") == 1
 
 
 def test_stamp_across_the_end_of_summer_time(spark):
