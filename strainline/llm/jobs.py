@@ -79,8 +79,7 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with models learnt from four fifths of all documents."""
-    docs = table(spark, folder, "documents")
-    found = language_model.scored(docs, docs.filter(fold(F.col("doc_id")) != 1))
+    found = language_model.scored(table(spark, folder, "documents"), fold(F.col("doc_id")) != 1)
     return found.select("doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

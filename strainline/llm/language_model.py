@@ -4,10 +4,15 @@ A byte is eight binary decisions. For each decision, every context of up to ``DE
 bytes has a node with the counts of both outcomes and their Krichevsky-Trofimov estimate. A node
 weighs its own estimate against the product of the nodes with one more byte of context, by how
 well each explains the corpus; so all depths are mixed. The counts come from the whole corpus.
-A context that is too rare to learn from has no node, and shorter ones speak for it; the limit
-rises with the corpus, which bounds the model's size (see ``MOST_CONTEXTS``).
+A context seen fewer than ``LEAST_SEEN`` times has no node, and shorter ones speak for it.
 
-A unigram model of words, smoothed by half a count, is the base to compare with.
+The tree grows with the corpus and is never in one place. Contexts that end in the same ``SHARED`` + 1
+bytes form a subtree, and every task holds a few subtrees. Texts are read in blocks. A block asks the
+tasks for the chance of each distinct byte after its context, once, and then adds up its texts. Only
+the contexts of up to ``SHARED`` bytes are common to all tasks; there are at most 65,793 of them.
+
+A unigram model of words, smoothed by half a count, is the base to compare with. Blocks ask for the
+counts of their words in the same way.
 """
 
 from __future__ import annotations
@@ -16,67 +21,100 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strainline.llm.storage import stored
 from strainline.llm.text import flat, mix, slices, word_hashes, word_spans
 
-DEPTH = 6
+DEPTH, SHARED = 6, 2
 #: A context seen less often has no node.
 LEAST_SEEN = 20
-#: At most so many contexts of each length, and so many words, are sent to all tasks.
-MOST_CONTEXTS, MOST_WORDS = 1_000_000, 4_000_000
 #: Ends a text and stands before it; no UTF-8 text contains it.
 END = 255
-END_WORD = np.int64(1)
-SCORE_SLICE = 4_000_000
+END_WORD = np.uint64(1)
+#: Text read together, in bytes: a whole block, and the part of it that is sorted at once.
+BLOCK, AT_ONCE = 12_000_000, 1_500_000
+#: So many parts of the tree for each block, and at most.
+PARTS_A_BLOCK, MOST_PARTS = 4, 1024
+#: Blocks whose counts meet in one task; those of more are added up in several steps.
+MERGED_AT_ONCE = 500
 #: Nodes estimated at once, which bounds the memory of intermediate results.
-AT_ONCE = 100_000
+ESTIMATED_AT_ONCE = 100_000
+BYTES, WORDS = 0, 1
+#: Keys that a block asks about, or their answers: sorted numbers and a value for each, packed.
+PACKED = "block long, kind int, part int, n long, keys binary, value binary"
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
 def byte_runs(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte and end with the ``DEPTH`` bytes before it, as one number, and the borders."""
+    """Every byte and end with the ``DEPTH`` bytes before it, as one number, and the borders.
+
+    The byte itself comes last and the one just before it first, so that in ascending order the
+    contexts of a node lie together at every depth.
+    """
     n = len(borders) - 1
     lengths = np.diff(borders)
     padded = np.full(len(data) + DEPTH * (n + 1), END, np.uint8)
     padded[np.arange(len(data)) + DEPTH * np.repeat(np.arange(1, n + 1), lengths)] = _LOWER[data]
-    runs = np.zeros(len(padded) - DEPTH, np.uint64)
-    for k in range(DEPTH + 1):
-        runs = (runs << np.uint64(8)) | padded[k : k + len(runs)]
+    runs = padded[DEPTH:].astype(np.uint64)
+    for k in range(1, DEPTH + 1):
+        runs |= padded[DEPTH - k : len(padded) - k].astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - k))
     keep = np.ones(len(runs), bool)
     for k in range(1, DEPTH):  # of the ends after a text, the first one counts
         keep[(borders[1:] + DEPTH * np.arange(n) + k)] = False
     return runs[keep], borders + np.arange(n + 1)
 
 
+def keys_of(data: np.ndarray, borders: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """The byte runs or words of every text, its end included, and the borders between texts."""
+    if kind == BYTES:
+        return byte_runs(data, borders)
+    starts, _, words = word_spans(data, borders)
+    return np.insert(word_hashes(data, starts), words[1:], END_WORD), words + np.arange(len(words))
+
+
+def part_of(keys: np.ndarray, kind: int, parts: int) -> np.ndarray:
+    """The part of the model that knows each key; byte runs go by their last three context bytes."""
+    return (mix(keys >> np.uint64(8 * (DEPTH - SHARED)) if kind == BYTES else keys) % np.uint64(parts)).astype(np.int64)
+
+
 def tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Sum the counts of equal keys."""
     keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-    keys, place = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(place, counts, len(keys)).astype(np.int64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    at = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[at], np.add.reduceat(counts[order], at) if len(at) else counts
+
+
+def packed(values: np.ndarray, ascending: bool = False) -> bytes:
+    """An array compressed to be sent: byte by byte, ascending numbers as their differences."""
+    data = np.diff(values, prepend=values.dtype.type(0)) if ascending else values
+    return pa.compress(data.view(np.uint8).reshape(len(data), -1).T.tobytes(), "zstd", asbytes=True) if len(values) else b""
+
+
+def unpacked(data: bytes, n: int, kind: type, ascending: bool = False) -> np.ndarray:
+    if not n:
+        return np.zeros(0, kind)
+    size = np.dtype(kind).itemsize
+    values = np.frombuffer(pa.decompress(data, n * size, "zstd"), np.uint8).reshape(size, n).T.copy().view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if ascending else values
+
+
+def packed_row(block: int, kind: int, part: int, keys: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
+    row = {"block": block, "kind": kind, "part": part, "n": len(keys), "keys": packed(keys, True), "value": packed(value)}
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row.values(), types, strict=True)], list(row))
 
 
-def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of byte runs (``kind`` 0) and of words (1) in a task's texts."""
-    held: tuple[list, list] = ([], [])
+def packed_rows(batches: Iterator[pa.RecordBatch], value: type = np.int64) -> Iterator[tuple]:
+    """Block, kind, part, keys and values of every packed row."""
     for batch in batches:
-        data, borders = flat(batch.column(0))
-        for a, b in slices(data, borders):
-            part, inner = data[borders[a] : borders[b]], borders[a : b + 1] - borders[a]
-            words = word_hashes(part, word_spans(part, inner)[0]).view(np.int64)
-            for kind, values in enumerate((byte_runs(part, inner)[0].view(np.int64), np.r_[words, np.full(b - a, END_WORD)])):
-                held[kind].append(np.unique(values, return_counts=True))
-                if len(held[kind]) > 8:
-                    held[kind][:] = [tally(held[kind])]
-    for kind in (0, 1):
-        if held[kind]:
-            keys, counts = tally(held[kind])
-            for a in range(0, len(keys), 100_000):
-                some = slice(a, a + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[some]), kind, np.int32)), pa.array(keys[some]), pa.array(counts[some])], ["kind", "key", "n"])
+        for block, kind, part, n, keys, values in zip(*(c.to_pylist() for c in batch.columns[:6]), strict=True):
+            yield block, kind, part, unpacked(keys, n, np.uint64, True), unpacked(values, n, value)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -91,209 +129,250 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of so many zeros and ones."""
     out = np.zeros(len(ones))
-    for a in range(0, len(out), AT_ONCE):
-        zero, one = zeros[a : a + AT_ONCE], ones[a : a + AT_ONCE]
-        out[a : a + AT_ONCE] = log_gamma(zero + 0.5) + log_gamma(one + 0.5) - np.log(np.pi) - log_gamma(zero + one + 1.0)
+    for a in range(0, len(out), ESTIMATED_AT_ONCE):
+        zero, one = zeros[a : a + ESTIMATED_AT_ONCE], ones[a : a + ESTIMATED_AT_ONCE]
+        out[a : a + ESTIMATED_AT_ONCE] = log_gamma(zero + 0.5) + log_gamma(one + 0.5) - np.log(np.pi) - log_gamma(zero + one + 1.0)
     return out
 
 
-def recent_first(runs: np.ndarray) -> np.ndarray:
-    """Turn the context of each run round, so that the byte just before the last counts most.
+def nodes(runs: np.ndarray, bit: int) -> np.ndarray:
+    """Context and the node of the byte's first ``bit`` bits, numbered 1 to 255."""
+    return (runs & ~np.uint64(255)) | np.uint64(1 << bit) | ((runs & np.uint64(255)) >> np.uint64(8 - bit))
 
-    In this order the nodes that a context needs lie close together at every depth.
-    """
-    return (runs & ~np.uint64(255)).byteswap() | (runs & np.uint64(255))
 
+def shorter(keys: np.ndarray, depth: int) -> np.ndarray:
+    """The same runs or nodes with only the last ``depth`` bytes of context."""
+    return keys & np.uint64(255 | (((1 << 8 * depth) - 1) << 8 * (DEPTH + 1 - depth)))
 
-def squeezed(values: np.ndarray, ascending: bool) -> tuple:
-    """An array compressed to be sent; ascending numbers as their differences."""
-    data = np.diff(values, prepend=values.dtype.type(0)) if ascending else values
-    return values.dtype.str, len(values), ascending, pa.compress(data.tobytes(), "zstd", asbytes=True) if len(values) else b""
 
+def node_counts(runs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of ascending ``runs``, ascending, with how often a one and any bit follows."""
+    parts = []
+    for bit in range(8):  # the nodes of one bit are in the order of the runs
+        keys = nodes(runs, bit)
+        at = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+        ones = np.where((runs >> np.uint64(7 - bit)) & np.uint64(1), n, 0)
+        parts.append((keys[at], *[np.add.reduceat(x, at) if len(at) else x for x in (ones, n)]))
+    keys, ones, total = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(keys)
+    return keys[order], ones[order], total[order]
 
-def unsqueezed(kind: str, n: int, ascending: bool, data: bytes) -> np.ndarray:
-    if not n:
-        return np.zeros(0, kind)
-    values = np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd"), kind)
-    return np.cumsum(values, dtype=kind) if ascending else values
 
+class Levels:
+    """The nodes of some depths, from ``first`` to ``last``, of the contexts in ``runs``.
 
-class ContextTree:
-    """Nodes of all depths: keys (context and bits so far) and the chance that a one follows.
-
-    The chance mixes the estimates of all depths up to the node's own, so a score needs only
-    the deepest node known. The shorter contexts of a node have nodes too.
+    ``below`` has the nodes one deeper: the key of their parent, ones, total and log probability.
+    ``top`` has the same of the shallowest nodes here. After ``mix_from``, ``chances`` has for each
+    depth the keys and the chance that a one follows, which mixes all depths up to the node's own.
     """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """``levels[d]``: byte runs of ``d`` + 1 bytes and their counts.
-
-        Levels are built one after the other from the longest contexts on, so only one
-        level's counts are in memory beside the finished nodes.
-        """
-        self.levels: list = [None] * len(levels)
-        below = None
-        for depth in range(len(levels) - 1, -1, -1):
-            runs, n = recent_first(levels[depth][0]), levels[depth][1]
-            order = np.argsort(runs)
-            runs = runs[order]
-            if below is None:
-                self.runs = runs
-            keys, ones, total = self.node_counts(runs, n[order])
+    def __init__(self, runs: np.ndarray, n: np.ndarray, first: int, last: int, below: tuple | None = None) -> None:
+        self.first, self.weights, self.chances = first, [], {}
+        for depth in range(last, first - 1, -1):
+            runs, n = tally([(shorter(runs, depth), n)])
+            context = runs >> np.uint64(8)
+            at = np.flatnonzero(np.r_[True, context[1:] != context[:-1]][: len(context)])
+            seen = np.repeat(np.add.reduceat(n, at), np.diff(np.r_[at, len(n)])) if len(at) else n
+            keys, ones, total = node_counts(runs[seen >= LEAST_SEEN], n[seen >= LEAST_SEEN])
             own = log_estimate(total - ones, ones)
-            weight, tree = np.ones(len(keys), np.float32), own
+            weight, tree = np.ones(len(keys)), own
             if below is not None and len(keys):
-                lower, lower_ones, lower_total, lower_tree = below
-                parent = np.searchsorted(keys, self.shorter(lower, depth))
-                rest = [np.maximum(x - np.bincount(parent, y, len(keys)), 0) for x, y in ((ones, lower_ones), (total, lower_total))]
-                deeper = np.bincount(parent, lower_tree, len(keys)) + log_estimate(np.maximum(rest[1] - rest[0], 0), rest[0])
+                parent = np.searchsorted(keys, below[0])
+                rest = [np.maximum(x - np.bincount(parent, y, len(keys)), 0) for x, y in ((ones, below[1]), (total, below[2]))]
+                deeper = np.bincount(parent, below[3], len(keys)) + log_estimate(np.maximum(rest[1] - rest[0], 0), rest[0])
                 tree = np.logaddexp(own, deeper) - np.log(2)
-                weight = np.exp(own - np.log(2) - tree).astype(np.float32)
-            self.levels[depth] = (keys, ((ones + 0.5) / (total + 1)).astype(np.float32), weight)
-            below = keys, ones, total, tree
-        mixed, left, shorter = np.zeros(1), np.ones(1), None
-        for depth, (keys, ones, weight) in enumerate(self.levels):
-            parent = np.zeros(len(keys), int) if shorter is None else np.searchsorted(shorter, self.shorter(keys, depth - 1))
-            mixed, left = mixed[parent] + left[parent] * weight * ones, left[parent] * (1.0 - weight)
+                weight = np.exp(own - np.log(2) - tree)
+            self.weights.append((keys, (ones + 0.5) / (total + 1), weight))
+            below = shorter(keys, max(depth - 1, 0)), ones, total, tree
+        self.top = below
+
+    def mix_from(self, above: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Mix the estimates from the top down, after the nodes ``above``; return the deepest."""
+        for depth, (keys, ones, weight) in enumerate(reversed(self.weights), self.first):
+            if above is None:
+                mixed, left = np.zeros(len(keys)), np.ones(len(keys))
+            else:
+                parent = np.searchsorted(above[0], shorter(keys, depth - 1))
+                mixed, left = above[1][parent], above[2][parent]
+            mixed, left = mixed + left * weight * ones, left * (1 - weight)
             # Unseen longer contexts take over the estimate of the last one seen.
-            self.levels[depth], shorter = (keys, (mixed + left * ones).astype(np.float32)), keys
-        self.scores = self.evaluate(self.runs)
-
-    def __getstate__(self) -> list:
-        return [[squeezed(x, k == 0) for k, x in enumerate(part)] for part in [*self.levels, (self.runs, self.scores)]]
-
-    def __setstate__(self, state: list) -> None:
-        *self.levels, (self.runs, self.scores) = [tuple(unsqueezed(*x) for x in part) for part in state]
-
-    @classmethod
-    def node_counts(cls, runs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The nodes of ascending ``runs``, ascending, with how often a one and any bit follows."""
-        parts = []
-        for bit in range(8):  # the nodes of one bit are in the order of the runs
-            keys = cls.nodes(runs, bit)
-            at = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-            ones = np.where(cls.bits(runs, bit) > 0, n, 0)
-            parts.append((keys[at], *[np.add.reduceat(x, at) if len(at) else x for x in (ones, n)]))
-        keys, ones, total = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.argsort(keys)
-        return keys[order], ones[order], total[order]
-
-    @staticmethod
-    def nodes(runs: np.ndarray, bit: int) -> np.ndarray:
-        """Context and the node of the byte's first ``bit`` bits, numbered 1 to 255."""
-        return (runs & ~np.uint64(255)) | np.uint64(1 << bit) | ((runs & np.uint64(255)) >> np.uint64(8 - bit))
-
-    @staticmethod
-    def bits(runs: np.ndarray, bit: int) -> np.ndarray:
-        return (runs >> np.uint64(7 - bit)) & np.uint64(1)
-
-    @staticmethod
-    def shorter(keys: np.ndarray, depth: int) -> np.ndarray:
-        """The same nodes with only the last ``depth`` bytes of context."""
-        return keys & np.uint64(255 | (((1 << 8 * depth) - 1) << 8 * (DEPTH + 1 - depth)))
-
-    def evaluate(self, runs: np.ndarray) -> np.ndarray:
-        """Log10 of the chance of each run's last byte; ``runs`` have recent bytes first."""
-        out = np.zeros(len(runs))
-        for bit in range(8):
-            node, one = self.nodes(runs, bit), self.bits(runs, bit) > 0
-            chance, alive = np.full(len(runs), 0.5, np.float32), np.arange(len(runs))
-            self.deepest(node, alive, chance, 0, DEPTH)
-            out += np.log10(np.where(one, chance, 1 - chance).astype(np.float64))
-        return out
-
-    def deepest(self, node: np.ndarray, alive: np.ndarray, chance: np.ndarray, low: int, high: int) -> None:
-        """Set the chance at the deepest known node between two depths, halving the range."""
-        if low > high or not len(alive):
-            return
-        depth = (low + high) // 2
-        keys, chances = self.levels[depth]
-        known = np.zeros(len(alive), bool)
-        if len(keys):
-            wanted = self.shorter(node[alive], depth)
+            self.chances[depth], above = (keys, mixed + left * ones), (keys, mixed, left)
+        return above
+
+
+def evaluate(chances: dict, runs: np.ndarray) -> np.ndarray:
+    """Log10 of the chance of each run's last byte, by the deepest node that is known."""
+    out = np.zeros(len(runs))
+    for bit in range(8):
+        node, chance, alive = nodes(runs, bit), np.full(len(runs), 0.5), np.arange(len(runs))
+        for depth in range(DEPTH + 1):
+            keys, known = chances[depth]
+            if not len(keys) or not len(alive):
+                break
+            wanted = shorter(node[alive], depth)
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            known = keys[at] == wanted
-            chance[alive[known]] = chances[at[known]]
-        self.deepest(node, alive[known], chance, depth + 1, high)
-        self.deepest(node, alive[~known], chance, low, depth - 1)
-
-    def score(self, runs: np.ndarray) -> np.ndarray:
-        """Log10 of the chance of each run's last byte after the bytes before it."""
-        distinct, place = np.unique(recent_first(runs), return_inverse=True)
-        out = np.zeros(len(distinct))
-        at = np.minimum(np.searchsorted(self.runs, distinct), max(len(self.runs) - 1, 0))
-        known = self.runs[at] == distinct if len(self.runs) else np.zeros(len(distinct), bool)
-        out[known] = self.scores[at[known]]
-        out[~known] = self.evaluate(distinct[~known])
-        return out[place]
-
-
-def scored(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
-    """Score the texts of ``docs`` with models learnt from the texts of ``learn_from``.
-
-    Letters A to Z count as a to z. Returns ``doc_id, n_tokens`` (words and one end),
-    ``n_known`` (those that the corpus has), ``train_tokens``, ``base_score`` (unigram words)
+            hit = keys[at] == wanted
+            alive = alive[hit]
+            chance[alive] = known[at[hit]]
+        out += np.log10(np.where((runs >> np.uint64(7 - bit)) & np.uint64(1), chance, 1 - chance))
+    return out
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give every row its block and its number in it; a block has ``BLOCK`` bytes and one text at most."""
+    filled, task = 0, TaskContext.get().partitionId() << 32
+    for batch in batches:
+        sizes = np.cumsum(np.diff(flat(batch.column(1))[1]) + 64)
+        block = (filled + np.r_[0, sizes[:-1]][: len(sizes)]) // BLOCK
+        filled += int(sizes[-1]) if len(sizes) else 0
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(task + block)], ["doc_id", "text", "learn", "block"])
+
+
+def asked(parts: int):
+    """Per block, the distinct keys of its texts and how often those to learn from have them."""
+
+    def run(texts: pa.Table) -> pa.Table:
+        data, borders = flat(texts.column("text"))
+        learn, block = texts.column("learn").to_numpy(), texts.column("block")[0].as_py()
+        out = []
+        for kind in (BYTES, WORDS):
+            held: list = []
+            for a, b in slices(data, borders, AT_ONCE):
+                keys, edges = keys_of(data[borders[a] : borders[b]], borders[a : b + 1] - borders[a], kind)
+                held.append(tally([(keys, np.repeat(learn[a:b], np.diff(edges)).astype(np.int64))]))
+                if len(held) > 4:
+                    held = [tally(held)]
+            keys, n = tally(held)
+            part = part_of(keys, kind, parts)
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            out += [packed_row(block, kind, p, keys[order[a:b]], n[order[a:b]]) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+        return pa.Table.from_batches(out)
+
+    return run
+
+
+def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of rows that follow each other and have the same block, kind and part."""
+    group, held = None, []
+    for *here, keys, n in packed_rows(batches):
+        if here != group and held:
+            yield packed_row(*group, *tally(held))
+            held = []
+        group = here
+        held.append((keys[n > 0], n[n > 0]))
+        if len(held) > 16:
+            held = [tally(held)]
+    if held:
+        yield packed_row(*group, *tally(held))
+
+
+def shallow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the shared contexts need of each part: its counts, and the nodes just below them."""
+    for _, _, _, runs, n in packed_rows(batches):
+        keys, counts = tally([(shorter(runs, SHARED), n)])
+        parent, ones, total, tree = Levels(runs, n, SHARED + 1, DEPTH).top
+        keys, columns = np.r_[keys, parent], [(counts, 0), (0, ones), (0, total), (0, tree)]
+        columns = [np.r_[np.broadcast_to(a, len(counts)), np.broadcast_to(b, len(parent))].astype(float) for a, b in columns]
+        node = np.r_[np.zeros(len(counts), bool), np.ones(len(parent), bool)]
+        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(keys.view(np.int64)), *map(pa.array, columns)], ["node", "key", "n", "ones", "total", "tree"])
+
+
+def shared_levels(counts: DataFrame) -> tuple[dict, tuple]:
+    """Chances of the contexts of up to ``SHARED`` bytes, and what deeper nodes mix them by."""
+    rows = counts.filter(F.col("kind") == BYTES).mapInArrow(shallow, "node boolean, key long, n double, ones double, total double, tree double")
+    rows = rows.groupBy("node", "key").agg(*(F.sum(c).alias(c) for c in ("n", "ones", "total", "tree"))).toArrow()
+    node, key, n, *below = (rows.column(c).to_numpy() for c in rows.column_names)
+    key, node = key.view(np.uint64), node.astype(bool)
+    levels = Levels(key[~node], n[~node].astype(np.int64), 0, SHARED, (key[node], *(x[node] for x in below)))
+    return levels.chances, levels.mix_from()
+
+
+def scored(docs: DataFrame, learn: Column | bool = True) -> DataFrame:
+    """Score the texts of ``docs`` with models learnt from those rows where ``learn`` holds.
+
+    Letters A to Z count as a to z. Returns for every row ``doc_id, n_tokens`` (words and one end),
+    ``n_known`` (those that the learnt texts have), ``train_tokens``, ``base_score`` (unigram words)
     and ``score`` (context tree over the whole text and its end), both log10 probabilities.
-    Null texts are empty. An empty corpus gives every outcome the same chance. ``doc_id`` is
-    taken to be unique; other columns are ignored.
+    Null texts are empty. With nothing to learn from, every outcome has the same chance. Repeated
+    rows are learnt from and scored each. Other columns are ignored.
     """
     spark = docs.sparkSession
-    parts = learn_from.select("text").mapInArrow(counted, "kind int, key long, n long")
-    counts = stored(parts.groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
-    totals = {r["kind"]: (r["n"], r["distinct"]) for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
-    (n_bytes, _), (n_words, distinct) = totals.get(0, (0, 0)), totals.get(1, (0, 0))
-    runs, words = counts.filter("kind = 0"), counts.filter("kind = 1").select("key", "n")
-    levels = []
-    for depth in range(DEPTH + 1):
-        level = runs.groupBy(F.col("key").bitwiseAND(F.lit((1 << (8 * (depth + 1))) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-        seen = F.sum("n").over(Window.partitionBy(F.shiftright("key", 8)))
-        level = level.withColumn("seen", seen).filter(F.col("seen") >= max(LEAST_SEEN, n_bytes / MOST_CONTEXTS))
-        found = level.select("key", "n").toArrow()  # so at most MOST_CONTEXTS contexts
-        keys, n = found.column("key").to_numpy().view(np.uint64), found.column("n").to_numpy()
-        order = np.argsort(keys)
-        levels.append((keys[order], n[order]))
-    common = words.filter(F.col("n") >= n_words / MOST_WORDS).toArrow()  # at most MOST_WORDS rows
-    order = np.argsort(common.column("key").to_numpy())
-    model = spark.sparkContext.broadcast((ContextTree(levels), common.column("key").to_numpy()[order], np.log10(common.column("n").to_numpy()[order] + 0.5)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, logs = model.value
-        for batch in batches:
-            data, borders = flat(batch.column(1))
-            for a, b in slices(data, borders, SCORE_SLICE):
-                part, inner = data[borders[a] : borders[b]], borders[a : b + 1] - borders[a]
-                values, edges = byte_runs(part, inner)
-                score = np.add.reduceat(tree.score(values), edges[:-1])
-                starts, _, words = word_spans(part, inner)
-                ids, doc = batch.column(0)[a:b].to_numpy(), np.repeat(np.arange(b - a), np.diff(words))
-                keys, doc = np.r_[word_hashes(part, starts).view(np.int64), np.full(b - a, END_WORD)], np.r_[doc, np.arange(b - a)]
-                at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-                hit = known[at] == keys if len(known) else np.zeros(len(keys), bool)
-                rare = np.flatnonzero(~hit)
-                # One row for the document and one for each word whose count other tasks hold.
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.r_[ids, ids[doc[rare]]]),
-                        pa.array(np.r_[mix(ids.view(np.uint64)).view(np.int64), keys[rare]]),
-                        pa.array(np.r_[np.zeros(b - a, bool), np.ones(len(rare), bool)]),
-                        pa.array(np.r_[np.diff(words) + 1, np.zeros(len(rare), np.int64)]),
-                        pa.array(np.r_[np.bincount(doc[hit], minlength=b - a), np.zeros(len(rare), np.int64)]),
-                        pa.array(np.r_[np.bincount(doc[hit], logs[at[hit]], b - a), np.zeros(len(rare))]),
-                        pa.array(np.r_[score, np.zeros(len(rare))]),
-                    ],
-                    ["doc_id", "key", "word", "tokens", "known", "base", "score"],
-                )
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, key long, word boolean, tokens long, known long, base double, score double"
+    learn = F.coalesce(learn if isinstance(learn, Column) else F.lit(learn), F.lit(False)).alias("learn")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", learn)
+    texts = stored(texts.mapInArrow(in_blocks, "doc_id long, text string, learn boolean, block long"), "blocks")
+    n_blocks = texts.select("block").distinct().count()
+    parts = int(min(MOST_PARTS, PARTS_A_BLOCK * n_blocks + 1))
+    blocks = texts.groupBy("block")
+    questions = stored(blocks.applyInArrow(asked(parts), PACKED), "questions")
+
+    counts, groups = questions, n_blocks
+    while groups > 1 or counts is questions:
+        groups = -(-groups // MERGED_AT_ONCE)
+        counts = counts.withColumn("block", F.pmod(F.xxhash64("block"), F.lit(groups)) if groups > 1 else F.lit(0).cast("long"))
+        order = ["block", "kind", "part"]
+        counts = counts.repartition(*order).sortWithinPartitions(*order).mapInArrow(added_up, PACKED)
+    counts = stored(counts, "counts")
+    sizes = counts.filter(F.col("kind") == WORDS).mapInArrow(
+        lambda batches: (pa.RecordBatch.from_arrays([pa.array([len(k)]), pa.array([int(n.sum())])], ["words", "n"]) for *_, k, n in packed_rows(batches)), "words long, n long"
     )
-    found = rows.join(words.filter(F.col("n") < n_words / MOST_WORDS), "key", "left")
-    count = F.coalesce("n", F.lit(0))
+    distinct, n_words = (x or 0 for x in sizes.agg(F.sum("words"), F.sum("n")).first())
+    shared = spark.sparkContext.broadcast(shared_levels(counts))
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For the keys in each row, the count of the word or the chance of the byte.
+
+        The counts of a part come before the questions about it.
+        """
+        known, values, chances, model = np.zeros(0, np.uint64), np.zeros(0), None, None
+        top, above = shared.value
+        for block, kind, part, keys, n in packed_rows(batches):
+            if (kind, part) != model:
+                model, known, values, chances = (kind, part), np.zeros(0, np.uint64), np.zeros(0), top | {d: (known[:0], values[:0]) for d in range(SHARED + 1, DEPTH + 1)}
+            if block < 0:
+                known, values = keys, n.astype(float)
+                if kind == BYTES:
+                    levels = Levels(keys, n, SHARED + 1, DEPTH)
+                    levels.mix_from(above)
+                    chances = top | levels.chances
+                    values = evaluate(chances, keys)
+                continue
+            at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+            hit = known[at] == keys if len(known) else np.zeros(len(keys), bool)
+            found = np.zeros(len(keys))
+            found[hit] = values[at[hit]]
+            if kind == BYTES:
+                found[~hit] = evaluate(chances, keys[~hit])
+            yield packed_row(block, kind, part, keys, found.astype(np.float32 if kind == BYTES else np.float64))
+
+    # Parts that many blocks ask about are answered by several tasks, each with its own copy.
+    copies = max(1, -(-n_blocks // MERGED_AT_ONCE))
+    put = questions.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)).cast("int"))
+    known = counts.withColumn("block", F.lit(-1).cast("long")).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    order = ["kind", "part", "copy"]
+    answers = known.union(put).repartition(*order).sortWithinPartitions(*order, "block").mapInArrow(answered, PACKED)
     each = float(np.log10(n_words + 0.5 * (distinct + 1)))
-    return found.groupBy("doc_id").agg(
-        F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(F.col("word") & (count > 0), 1).otherwise(0)).alias("n_known"),
-        F.lit(int(n_words)).cast("long").alias("train_tokens"),
-        (F.sum(F.col("base") + F.when(F.col("word"), F.log10(count + 0.5)).otherwise(0.0)) - F.sum("tokens") * F.lit(each)).alias("base_score"),
-        F.sum("score").alias("score"),
-    )
+
+    def summed(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        data, borders = flat(texts.column("text"))
+        kinds, n, found = answers.column("kind").to_numpy(), texts.num_rows, []
+        for kind, value in ((BYTES, np.float32), (WORDS, np.float64)):
+            rows = [(k, v) for *_, k, v in packed_rows(answers.filter(pa.array(kinds == kind)).to_batches(), value)]
+            known, values = (np.concatenate(x) for x in zip(*rows, strict=True))
+            order = np.argsort(known)
+            known, values = known[order], values[order].astype(np.float64)
+            columns = [values] if kind == BYTES else [np.log10(values + 0.5) - each, (values > 0).astype(float), np.ones(len(values))]
+            sums = np.zeros((len(columns), n))
+            for a, b in slices(data, borders, AT_ONCE):
+                keys, edges = keys_of(data[borders[a] : borders[b]], borders[a : b + 1] - borders[a], kind)
+                order = np.argsort(keys)
+                place = np.empty(len(keys), np.int64)
+                place[order] = np.searchsorted(known, keys[order])
+                sums[:, a:b] = [np.add.reduceat(x[place], edges[:-1]) for x in columns]
+            found += list(sums)
+        score, base, seen, tokens = found
+        whole = [pa.array(x.astype(np.int64)) for x in (tokens, seen, np.full(n, n_words))]
+        return pa.table([texts.column("doc_id"), *whole, pa.array(base), pa.array(score)], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(summed, schema)

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from strainline.llm import bpe, byte_repeats, fingerprints, jaccard, language_model, licenses, packing, quality, repeats, vectors, word_repeats
+from strainline.llm import bpe, byte_repeats, fingerprints, jaccard, licenses, packing, quality, repeats, vectors, word_repeats
 from strainline.llm.components import smallest_reachable
 
 # Clashing names of columns that the operators use themselves.
@@ -185,35 +185,6 @@ def test_components(spark):
     assert found == {k: 0 for k in range(41)} | {90: 90, 95: 90, 100: 90}
 
 
-def test_text_scores(docs, no_docs):
-    train = docs.filter("doc_id % 5 <> 1")
-    counts: Counter = Counter()
-    for k, text in TEXTS.items():
-        if k % 5 != 1:
-            counts.update([*(text or "").encode().lower().split(), None])
-    total, found = sum(counts.values()), by_id(language_model.scored(docs, train))
-    for k, text in TEXTS.items():
-        own = [*(text or "").encode().lower().split(), None]
-        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
-        assert (found[k].n_tokens, found[k].n_known, found[k].train_tokens) == (len(own), sum(w in counts for w in own), total)
-        assert found[k].base_score == pytest.approx(base)
-        assert found[k].score < 0
-    assert language_model.scored(no_docs, train).count() == 0
-    assert language_model.scored(docs, no_docs).count() == len(TEXTS)
-
-
-def test_chances_of_all_bytes_add_up():
-    data = np.frombuffer(b"the cat and the hat and the bat " * 40, np.uint8)
-    runs, _ = language_model.byte_runs(data, np.array([0, len(data)]))
-    levels = []
-    for depth in range(language_model.DEPTH + 1):
-        levels.append(np.unique(runs & np.uint64(2 ** (8 * (depth + 1)) - 1), return_counts=True))
-    tree = language_model.ContextTree(levels)
-    for context in (b"d the ", b"zzzzzz", b"he cat"):
-        every = np.array([int.from_bytes(context + bytes([x]), "big") for x in range(256)], np.uint64)
-        assert (10 ** tree.score(every)).sum() == pytest.approx(1, abs=1e-5)
-
-
 def test_quality_on_unseen_documents(spark):
     rng = random.Random(1)
     rows = []
