@@ -34,17 +34,20 @@ LEAST_SEEN = 20
 #: Ends a text and stands before it; no UTF-8 text contains it.
 END = 255
 END_WORD = np.uint64(1)
-#: Text read together, in bytes: a whole block, and the part of it that is sorted at once.
-BLOCK, AT_ONCE = 12_000_000, 1_500_000
+#: Bytes of text in a block.
+BLOCK = 12_000_000
 #: So many parts of the tree for each block, and at most.
 PARTS_A_BLOCK, MOST_PARTS = 4, 1024
 #: Blocks whose counts meet in one task; those of more are added up in several steps.
 MERGED_AT_ONCE = 500
 #: Nodes estimated at once, which bounds the memory of intermediate results.
 ESTIMATED_AT_ONCE = 100_000
-BYTES, WORDS = 0, 1
+BYTES, WORDS, TEXTS = 0, 1, 2
 #: Keys that a block asks about, or their answers: sorted numbers and a value for each, packed.
+#: Or, as ``TEXTS``, the ids and lengths of a block's texts, and the texts themselves.
 PACKED = "block long, kind int, part int, n long, keys binary, value binary"
+PACKED_NAMES = ["block", "kind", "part", "n", "keys", "value"]
+PACKED_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -73,7 +76,8 @@ def keys_of(data: np.ndarray, borders: np.ndarray, kind: int) -> tuple[np.ndarra
     if kind == BYTES:
         return byte_runs(data, borders)
     starts, _, words = word_spans(data, borders)
-    return np.insert(word_hashes(data, starts), words[1:], END_WORD), words + np.arange(len(words))
+    # One bit is left for a mark.
+    return np.insert(word_hashes(data, starts) >> np.uint64(1), words[1:], END_WORD), words + np.arange(len(words))
 
 
 def part_of(keys: np.ndarray, kind: int, parts: int) -> np.ndarray:
@@ -90,6 +94,14 @@ def tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     return keys[at], np.add.reduceat(counts[order], at) if len(at) else counts
 
 
+def learnt_keys(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys``, ascending, and how often each stands where ``learn`` holds."""
+    marked = np.sort((keys << np.uint64(1)) | learn)  # faster than sorting places
+    keys = marked >> np.uint64(1)
+    at = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[at], np.add.reduceat((marked & np.uint64(1)).astype(np.int64), at)
+
+
 def packed(values: np.ndarray, ascending: bool = False) -> bytes:
     """An array compressed to be sent: byte by byte, ascending numbers as their differences."""
     data = np.diff(values, prepend=values.dtype.type(0)) if ascending else values
@@ -97,24 +109,23 @@ def packed(values: np.ndarray, ascending: bool = False) -> bytes:
 
 
 def unpacked(data: bytes, n: int, kind: type, ascending: bool = False) -> np.ndarray:
-    if not n:
-        return np.zeros(0, kind)
+    if not data:
+        return np.zeros(n, kind)
     size = np.dtype(kind).itemsize
     values = np.frombuffer(pa.decompress(data, n * size, "zstd"), np.uint8).reshape(size, n).T.copy().view(kind).ravel()
     return np.cumsum(values, dtype=kind) if ascending else values
 
 
 def packed_row(block: int, kind: int, part: int, keys: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
-    row = {"block": block, "kind": kind, "part": part, "n": len(keys), "keys": packed(keys, True), "value": packed(value)}
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row.values(), types, strict=True)], list(row))
+    row = [block, kind, part, len(keys), packed(keys, True), packed(value)]
+    return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, PACKED_TYPES, strict=True)], PACKED_NAMES)
 
 
-def packed_rows(batches: Iterator[pa.RecordBatch], value: type = np.int64) -> Iterator[tuple]:
+def packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Block, kind, part, keys and values of every packed row."""
     for batch in batches:
         for block, kind, part, n, keys, values in zip(*(c.to_pylist() for c in batch.columns[:6]), strict=True):
-            yield block, kind, part, unpacked(keys, n, np.uint64, True), unpacked(values, n, value)
+            yield block, kind, part, unpacked(keys, n, np.uint64, True), unpacked(values, n, np.int64)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -218,36 +229,47 @@ def evaluate(chances: dict, runs: np.ndarray) -> np.ndarray:
     return out
 
 
-def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give every row its block and its number in it; a block has ``BLOCK`` bytes and one text at most."""
-    filled, task = 0, TaskContext.get().partitionId() << 32
-    for batch in batches:
-        sizes = np.cumsum(np.diff(flat(batch.column(1))[1]) + 64)
-        block = (filled + np.r_[0, sizes[:-1]][: len(sizes)]) // BLOCK
-        filled += int(sizes[-1]) if len(sizes) else 0
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(task + block)], ["doc_id", "text", "learn", "block"])
-
-
 def asked(parts: int):
-    """Per block, the distinct keys of its texts and how often those to learn from have them."""
+    """Put texts together in blocks; per block, return them and the distinct keys they have.
 
-    def run(texts: pa.Table) -> pa.Table:
+    The value of a key is how often the texts to learn from have it.
+    """
+
+    def ask(block: int, rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = pa.Table.from_batches(rows).combine_chunks()
         data, borders = flat(texts.column("text"))
-        learn, block = texts.column("learn").to_numpy(), texts.column("block")[0].as_py()
-        out = []
+        learn = texts.column("learn").to_numpy().astype(np.uint64)
         for kind in (BYTES, WORDS):
             held: list = []
-            for a, b in slices(data, borders, AT_ONCE):
+            for a, b in slices(data, borders):
                 keys, edges = keys_of(data[borders[a] : borders[b]], borders[a : b + 1] - borders[a], kind)
-                held.append(tally([(keys, np.repeat(learn[a:b], np.diff(edges)).astype(np.int64))]))
-                if len(held) > 4:
+                held.append(learnt_keys(keys, np.repeat(learn[a:b], np.diff(edges))))
+                if len(held) > 16:
                     held = [tally(held)]
             keys, n = tally(held)
             part = part_of(keys, kind, parts)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            out += [packed_row(block, kind, p, keys[order[a:b]], n[order[a:b]]) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-        return pa.Table.from_batches(out)
+            for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                if b > a:
+                    yield packed_row(block, kind, p, keys[order[a:b]], n[order[a:b]])
+        ids = texts.column("doc_id")
+        about = np.r_[ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(), np.diff(borders)].astype(np.int64)
+        row = [block, TEXTS, 0, len(ids), packed(about), pa.compress(data.tobytes(), "zstd", asbytes=True) if len(data) else b""]
+        yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, PACKED_TYPES, strict=True)], PACKED_NAMES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, filled, rows = TaskContext.get().partitionId() << 32, 0, []
+        for batch in batches:
+            _, borders = flat(batch.column(1))
+            for a, b in slices(borders, borders):
+                rows.append(batch.slice(a, b - a))
+                filled += int(borders[b] - borders[a]) + 64 * (b - a)
+                if filled > BLOCK:
+                    yield from ask(block, rows)
+                    block, filled, rows = block + 1, 0, []
+        if rows:
+            yield from ask(block, rows)
 
     return run
 
@@ -300,11 +322,11 @@ def scored(docs: DataFrame, learn: Column | bool = True) -> DataFrame:
     spark = docs.sparkSession
     learn = F.coalesce(learn if isinstance(learn, Column) else F.lit(learn), F.lit(False)).alias("learn")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", learn)
-    texts = stored(texts.mapInArrow(in_blocks, "doc_id long, text string, learn boolean, block long"), "blocks")
-    n_blocks = texts.select("block").distinct().count()
-    parts = int(min(MOST_PARTS, PARTS_A_BLOCK * n_blocks + 1))
-    blocks = texts.groupBy("block")
-    questions = stored(blocks.applyInArrow(asked(parts), PACKED), "questions")
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = 1 + n_bytes // BLOCK
+    parts = int(min(MOST_PARTS, PARTS_A_BLOCK * n_blocks))
+    everything = stored(texts.mapInArrow(asked(parts), PACKED), "blocks")
+    questions = everything.filter(F.col("kind") != TEXTS)
 
     counts, groups = questions, n_blocks
     while groups > 1 or counts is questions:
@@ -343,36 +365,51 @@ def scored(docs: DataFrame, learn: Column | bool = True) -> DataFrame:
             found[hit] = values[at[hit]]
             if kind == BYTES:
                 found[~hit] = evaluate(chances, keys[~hit])
-            yield packed_row(block, kind, part, keys, found.astype(np.float32 if kind == BYTES else np.float64))
+            # The last byte of a chance would be noise and takes as much room as the first.
+            found = found.astype(np.float32).view(np.uint32) & np.uint32(0xFFFFFF00) if kind == BYTES else found.astype(np.int64)
+            yield packed_row(block, kind, part, keys, found)
 
     # Parts that many blocks ask about are answered by several tasks, each with its own copy.
-    copies = max(1, -(-n_blocks // MERGED_AT_ONCE))
-    put = questions.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)).cast("int"))
+    copies = -(-n_blocks // MERGED_AT_ONCE)
+    put = questions.withColumn("value", F.lit(b"")).withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)).cast("int"))
     known = counts.withColumn("block", F.lit(-1).cast("long")).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     order = ["kind", "part", "copy"]
     answers = known.union(put).repartition(*order).sortWithinPartitions(*order, "block").mapInArrow(answered, PACKED)
     each = float(np.log10(n_words + 0.5 * (distinct + 1)))
 
-    def summed(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        data, borders = flat(texts.column("text"))
-        kinds, n, found = answers.column("kind").to_numpy(), texts.num_rows, []
-        for kind, value in ((BYTES, np.float32), (WORDS, np.float64)):
-            rows = [(k, v) for *_, k, v in packed_rows(answers.filter(pa.array(kinds == kind)).to_batches(), value)]
-            known, values = (np.concatenate(x) for x in zip(*rows, strict=True))
+    def total(about: np.ndarray, data: np.ndarray, answers: dict) -> pa.RecordBatch:
+        ids, missing, lengths = about.reshape(3, -1)
+        borders, n, sums = np.r_[0, np.cumsum(lengths)], len(ids), []
+        for kind in (BYTES, WORDS):
+            known, values = (np.concatenate(x) for x in zip(*answers[kind], strict=True))
             order = np.argsort(known)
             known, values = known[order], values[order].astype(np.float64)
             columns = [values] if kind == BYTES else [np.log10(values + 0.5) - each, (values > 0).astype(float), np.ones(len(values))]
-            sums = np.zeros((len(columns), n))
-            for a, b in slices(data, borders, AT_ONCE):
+            found = np.zeros((len(columns), n))
+            for a, b in slices(data, borders):
                 keys, edges = keys_of(data[borders[a] : borders[b]], borders[a : b + 1] - borders[a], kind)
                 order = np.argsort(keys)
                 place = np.empty(len(keys), np.int64)
                 place[order] = np.searchsorted(known, keys[order])
-                sums[:, a:b] = [np.add.reduceat(x[place], edges[:-1]) for x in columns]
-            found += list(sums)
-        score, base, seen, tokens = found
+                found[:, a:b] = [np.add.reduceat(x[place], edges[:-1]) for x in columns]
+            sums += list(found)
+        score, base, seen, tokens = sums
         whole = [pa.array(x.astype(np.int64)) for x in (tokens, seen, np.full(n, n_words))]
-        return pa.table([texts.column("doc_id"), *whole, pa.array(base), pa.array(score)], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(summed, schema)
+        return pa.RecordBatch.from_arrays([pa.array(ids, mask=missing > 0), *whole, pa.array(base), pa.array(score)], names)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up the texts of each block, which come after the answers to it."""
+        answers: dict = {BYTES: [], WORDS: []}
+        for batch in batches:
+            for _, kind, _, n, keys, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if kind != TEXTS:
+                    answers[kind].append((unpacked(keys, n, np.uint64, True), unpacked(value, n, np.float32 if kind == BYTES else np.int64)))
+                    continue
+                about = unpacked(keys, 3 * n, np.int64)
+                size = int(about[2 * n :].sum())
+                yield total(about, np.frombuffer(pa.decompress(value, size, "zstd") if size else b"", np.uint8), answers)
+                answers = {BYTES: [], WORDS: []}
+
+    names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    together = answers.union(everything.filter(F.col("kind") == TEXTS)).repartition("block").sortWithinPartitions("block", "kind")
+    return together.mapInArrow(summed, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

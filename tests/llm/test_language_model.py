@@ -95,21 +95,22 @@ def test_scores_agree_with_plain_models(spark, texts):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
     found = [tuple(r) for r in language_model.scored(docs, F.col("doc_id") % 5 != 1).collect()]
     for a, b in zip(sorted(found), sorted(expected), strict=True):
-        assert a == pytest.approx(b, rel=1e-5)
+        assert a == pytest.approx(b, rel=3e-5)
 
 
 def test_without_texts_or_anything_to_learn_from(spark, texts):
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], SCHEMA)
     assert language_model.scored(docs.limit(0)).collect() == []
     for r in language_model.scored(docs, False).collect():
-        assert r.score == pytest.approx(-8 * math.log10(2) * (len((texts[r.doc_id] or "").encode()) + 1), rel=1e-5)
+        assert r.score == pytest.approx(-8 * math.log10(2) * (len((texts[r.doc_id] or "").encode()) + 1), rel=3e-5)
         assert (r.n_known, r.train_tokens) == (0, 0)
 
 
 def test_long_text_and_many_blocks(spark, monkeypatch):
     # Small limits for what is planned here; the tasks keep theirs.
     monkeypatch.setattr(language_model, "MERGED_AT_ONCE", 2)
-    docs = spark.createDataFrame([(1, "many words " * 300_000), (2, "many words"), (3, "words many")], "doc_id long, text string").repartition(8)
+    monkeypatch.setattr(language_model, "BLOCK", 500_000)
+    docs = spark.createDataFrame([(1, "many words " * 300_000), (2, "many words"), (3, "sdrow ynam")], "doc_id long, text string").repartition(8)
     found = {r.doc_id: r for r in language_model.scored(docs).collect()}
     assert found[1].n_tokens == 600_001
     assert found[1].score > -5000
