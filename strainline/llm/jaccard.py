@@ -28,9 +28,10 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
 #: Orders that candidates must agree in at once, and how many such combinations there are.
 AT_ONCE, COMBINATIONS = 4, 44
-#: Documents compared at once; a cluster of more is split into blocks of about this size.
-BLOCK = 400
-SHINGLES_AT_ONCE = 8192
+#: Documents compared at once; a cluster of more is split into blocks of about this size. A text is
+#: sent once for each block of its cluster, so blocks are as large as a task's memory allows.
+BLOCK = 2500
+SHINGLES_AT_ONCE = 2048
 
 
 def prefixes(sets: list[np.ndarray]) -> np.ndarray:
@@ -96,10 +97,14 @@ def links_within(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray,
         has = np.zeros((len(sets), SHINGLES_AT_ONCE), np.float32)
         has[doc[a:b], term[a:b] - k * SHINGLES_AT_ONCE] = 1
         common += has[first] @ has[second].T
-    both = common.astype(np.int64)
-    union = sizes[first][:, None] + sizes[second][None] - both
-    a, b = np.nonzero(100 * both >= percent * union)
-    return first[a], second[b]
+    found = []
+    for at in range(0, len(first), 256):  # a few rows at a time, as whole numbers take more room
+        both = common[at : at + 256].astype(np.int64)
+        union = sizes[first[at : at + 256]][:, None] + sizes[second][None] - both
+        a, b = np.nonzero(100 * both >= percent * union)
+        found.append((first[at + a], second[b]))
+    a, b = zip(*found, strict=True) if found else ((first,), (second[:0],))
+    return np.concatenate(a), np.concatenate(b)
 
 
 def near_documents(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:

@@ -62,9 +62,11 @@ def byte_runs(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.nda
     lengths = np.diff(borders)
     padded = np.full(len(data) + DEPTH * (n + 1), END, np.uint8)
     padded[np.arange(len(data)) + DEPTH * np.repeat(np.arange(1, n + 1), lengths)] = _LOWER[data]
-    runs = padded[DEPTH:].astype(np.uint64)
-    for k in range(1, DEPTH + 1):
-        runs |= padded[DEPTH - k : len(padded) - k].astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - k))
+    # One byte, the last two and the last four, each from the one before; six are four and two.
+    one = padded.astype(np.uint64) << np.uint64(8 * DEPTH)
+    two = one[1:] | (one[:-1] >> np.uint64(8))
+    four = two[2:] | (two[:-2] >> np.uint64(16))
+    runs = (four[2:-1] | (two[: len(two) - 5] >> np.uint64(32))) | padded[DEPTH:]
     keep = np.ones(len(runs), bool)
     for k in range(1, DEPTH):  # of the ends after a text, the first one counts
         keep[(borders[1:] + DEPTH * np.arange(n) + k)] = False
@@ -102,6 +104,35 @@ def learnt_keys(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[at], np.add.reduceat((marked & np.uint64(1)).astype(np.int64), at)
 
 
+class Places:
+    """Finds the place of each key in ascending distinct ``known``, which must have it.
+
+    Most keys are found by one look into a hash table, some by a second or third.
+    """
+
+    def __init__(self, known: np.ndarray) -> None:
+        self.known, self.tables, left = known, [], np.arange(len(known), dtype=np.int32)
+        self.shift = np.uint64(63 - max(len(known), 1).bit_length())
+        for k in range(3):
+            slots = self.slots(known[left], k)
+            table = np.zeros(1 << (64 - int(self.shift)), np.int32)
+            table[slots] = left
+            self.tables.append(table)
+            left = left[table[slots] != left]
+
+    def slots(self, keys: np.ndarray, k: int) -> np.ndarray:
+        return ((keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15 + 2 * k * 0x632BE59BD9B4E019 & 2**64 - 1) >> self.shift).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        place = self.tables[0][self.slots(keys, 0)]
+        missed = np.flatnonzero(self.known[place] != keys)
+        for k, table in enumerate(self.tables[1:], 1):
+            place[missed] = table[self.slots(keys[missed], k)]
+            missed = missed[self.known[place[missed]] != keys[missed]]
+        place[missed] = np.searchsorted(self.known, keys[missed])
+        return place
+
+
 def packed(values: np.ndarray, ascending: bool = False) -> bytes:
     """An array compressed to be sent: byte by byte, ascending numbers as their differences."""
     data = np.diff(values, prepend=values.dtype.type(0)) if ascending else values
@@ -211,20 +242,28 @@ class Levels:
         return above
 
 
+def deepest(chances: dict, node: np.ndarray, alive: np.ndarray, chance: np.ndarray, low: int, high: int) -> None:
+    """Set the chance at the deepest known node between two depths, halving the range."""
+    if low > high or not len(alive):
+        return
+    depth = (low + high + 1) // 2
+    keys, values = chances[depth]
+    known = np.zeros(len(alive), bool)
+    if len(keys):
+        wanted = shorter(node[alive], depth)
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        known = keys[at] == wanted
+        chance[alive[known]] = values[at[known]]
+    deepest(chances, node, alive[known], chance, depth + 1, high)
+    deepest(chances, node, alive[~known], chance, low, depth - 1)
+
+
 def evaluate(chances: dict, runs: np.ndarray) -> np.ndarray:
     """Log10 of the chance of each run's last byte, by the deepest node that is known."""
     out = np.zeros(len(runs))
     for bit in range(8):
-        node, chance, alive = nodes(runs, bit), np.full(len(runs), 0.5), np.arange(len(runs))
-        for depth in range(DEPTH + 1):
-            keys, known = chances[depth]
-            if not len(keys) or not len(alive):
-                break
-            wanted = shorter(node[alive], depth)
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            hit = keys[at] == wanted
-            alive = alive[hit]
-            chance[alive] = known[at[hit]]
+        node, chance = nodes(runs, bit), np.full(len(runs), 0.5)
+        deepest(chances, node, np.arange(len(runs)), chance, 0, DEPTH)
         out += np.log10(np.where((runs >> np.uint64(7 - bit)) & np.uint64(1), chance, 1 - chance))
     return out
 
@@ -384,13 +423,12 @@ def scored(docs: DataFrame, learn: Column | bool = True) -> DataFrame:
             known, values = (np.concatenate(x) for x in zip(*answers[kind], strict=True))
             order = np.argsort(known)
             known, values = known[order], values[order].astype(np.float64)
+            places = Places(known)
             columns = [values] if kind == BYTES else [np.log10(values + 0.5) - each, (values > 0).astype(float), np.ones(len(values))]
             found = np.zeros((len(columns), n))
             for a, b in slices(data, borders):
                 keys, edges = keys_of(data[borders[a] : borders[b]], borders[a : b + 1] - borders[a], kind)
-                order = np.argsort(keys)
-                place = np.empty(len(keys), np.int64)
-                place[order] = np.searchsorted(known, keys[order])
+                place = places.find(keys)
                 found[:, a:b] = [np.add.reduceat(x[place], edges[:-1]) for x in columns]
             sums += list(found)
         score, base, seen, tokens = sums

@@ -40,6 +40,30 @@ def byte_tokenizer(ranks_path: str, end_id: int):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: end_id})
 
 
+class Encoder:
+    """Encodes texts by a rank file, and by the same vocabulary's full definition where that fails.
+
+    The faster encoder gives up on a text with several hundred thousand blanks in a row.
+    """
+
+    def __init__(self, ranks_path: str, end_id: int) -> None:
+        self.ranks, self.path, self.whole = byte_tokenizer(ranks_path, end_id), os.path.splitext(ranks_path)[0] + ".json", None
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            if END_OF_TEXT in text:
+                return self.ranks.encode(text, allowed_special={END_OF_TEXT}, disallowed_special=())
+            return self.ranks.encode_ordinary(text)
+        except BaseException as error:  # one of its errors is no subclass of Exception
+            if "stack" not in str(error).lower():
+                raise
+        if self.whole is None:
+            from tokenizers import Tokenizer
+
+            self.whole = Tokenizer.from_file(self.path)
+        return self.whole.encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(
     docs: DataFrame,
     ranks_path: str | None = None,
@@ -51,21 +75,19 @@ def token_pieces(
 
     All pieces but the first of a document have ``capacity`` ids. Returns ``doc_id, piece,
     start, length, ids`` with the ids as little-endian unsigned 32-bit integers. A null or
-    empty text has one piece, ``last_id`` alone. Other columns are ignored.
+    empty text has one piece, ``last_id`` alone. Other columns are ignored. The full definition of the
+    vocabulary lies beside the rank file, as ``.json``.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, special = byte_tokenizer(ranks_path, end_id), {END_OF_TEXT}
+        encoder = Encoder(ranks_path, end_id)
         for batch in batches:
             _, borders = flat(batch.column(1))
             for a, b in slices(np.zeros(0), borders):
                 rows = []
                 for doc_id, text in zip(batch.column(0)[a:b].to_pylist(), batch.column(1)[a:b].to_pylist(), strict=True):
-                    text = text or ""
-                    ids = encoding.encode(text, allowed_special=special, disallowed_special=()) if END_OF_TEXT in text else encoding.encode_ordinary(text)
-                    ids.append(last_id)
-                    ids, at = np.array(ids, "<u4"), 0
+                    ids, at = np.array([*encoder.encode(text or ""), last_id], "<u4"), 0
                     for piece, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
                         rows.append((doc_id, piece, at, end - at, ids[at:end].tobytes()))
                         at = end

@@ -1,7 +1,8 @@
 """A quality score learnt from preferences between documents (Bradley-Terry).
 
 The probability that one document is preferred to another is the logistic function of the
-difference of their strengths, and a strength is a weighted sum of features of the text. The
+difference of their strengths. A strength is a weighted sum of features of the text: the words
+that tell good from bad labelled documents, and shares of some kinds of characters and words. The
 weights minimise the logistic loss over pairs of a good and a bad document. Documents are then
 judged by where their strength lies among those of the labelled documents.
 """
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from strainline.llm.storage import stored
 from strainline.llm.text import SPACES, flat, slices, word_hashes, word_spans
+from strainline.llm.word_features import FEATURES as WORD_FEATURES
+from strainline.llm.word_features import Rows, distinct_features, labelled_sample, minimised, telling_features, word_features
 
 #: Labelled documents used for learning, at most; chosen by a hash of the id.
 MOST_LABELLED = 20_000
 PAIRS_EACH = 8
-RIDGE = 1e-3
+RIDGE = 1e-4
 #: Documents scoring at least this are kept.
 THRESHOLD = 0.3
 
@@ -31,7 +34,7 @@ _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 _DIGIT[48:58] = True
 _STOP[[44, 46, 63]] = True  # comma, full stop, question mark
 _MARK[33:127] = ~(_LETTER | _DIGIT | _STOP)[33:127]
-FEATURES = ("upper", "digits", "stops", "marks", "marked words", "shouted words", "repeated words", "old words", "word length", "long words", "short", "empty")
+SHARES = ("upper", "digits", "stops", "marks", "marked words", "shouted words", "repeated words", "old words", "word length", "long words", "short", "empty")
 
 
 def text_features(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
@@ -72,72 +75,95 @@ def text_features(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return np.sqrt(np.stack(shares, 1))
 
 
-def featured(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``features`` of every text, null texts counting as empty."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, borders = flat(batch.column(1))
-            for a, b in slices(data, borders):
-                rows = text_features(data[borders[a] : borders[b]], borders[a : b + 1] - borders[a])
-                lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(rows.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], lists], ["doc_id", "features"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, features array<double>")
-
-
-def preference_weights(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
-    """Weights for which good rows beat bad ones: logistic loss on feature differences.
+def preference_loss(rows: Rows, label: np.ndarray):
+    """The loss of weights for which good rows should beat bad ones, and its gradient.
 
     Every row of either class meets ``PAIRS_EACH`` rows of the other, spread evenly.
     """
+    good, bad = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
     n = PAIRS_EACH * max(len(good), len(bad))
     k = np.arange(n)
-    differences = good[k % len(good)] - bad[(k + k // len(bad)) % len(bad)]
-    weights = np.zeros(good.shape[1])
-    for _ in range(60):  # Newton's method
-        p = 1 / (1 + np.exp(differences @ weights))
-        gradient = differences.T @ p / n - RIDGE * weights
-        curve = (differences * (p * (1 - p))[:, None]).T @ differences / n + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curve, gradient)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights
-
-
-def learnt(features: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> tuple[np.ndarray, float]:
-    """Weights and the strength below which a document counts as bad.
+    winner, loser = good[k % len(good)], bad[(k + k // len(bad)) % len(bad)]
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        strength = rows.times(weights)
+        lead = strength[winner] - strength[loser]
+        upset = 1 / (1 + np.exp(lead)) / n
+        pull = np.bincount(loser, upset, len(label)) - np.bincount(winner, upset, len(label))
+        return float(np.logaddexp(0, -lead).mean() + RIDGE * (weights @ weights)), rows.back(pull) + 2 * RIDGE * weights
+
+    return loss
+
+
+def learnt(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> tuple[np.ndarray, np.ndarray, float]:
+    """Weights of the shares and of all word features, and the strength below which a text is bad.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; others are ignored). That limit
     is the quantile of the labelled documents' strengths at the share of bad ones. Without
     examples of both classes every text gets the same score.
     """
-    rows = (
-        labels.filter(F.col("quality").isin(0, 1))
-        .select(F.col("doc_id").cast("long").alias("doc_id"), "quality")
-        .join(features, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(most)
-        .select("quality", "features")
-        .collect()
-    )
-    x, y = np.array([r["features"] for r in rows]).reshape(len(rows), -1), np.array([r["quality"] for r in rows])
-    if not (0 < y.sum() < len(y)):
-        return np.zeros(len(FEATURES)), -1.0
-    weights = preference_weights(x[y == 1], x[y == 0])
-    return weights, float(np.quantile(x @ weights, 1 - y.mean()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, borders = flat(batch.column(1))
+            for a, b in slices(data, borders):
+                part, inner = data[borders[a] : borders[b]], borders[a : b + 1] - borders[a]
+                text, feature = distinct_features(*word_features(part, inner))
+                edges = np.searchsorted(text, np.arange(b - a + 1)).astype(np.int32)
+                words, shares = pa.ListArray.from_arrays(pa.array(edges), pa.array(feature.astype(np.int32))), text_features(part, inner)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[a:b], batch.column(2)[a:b], words, pa.array(list(shares), pa.list_(pa.float64()))], ["doc_id", "label", "features", "shares"]
+                )
+
+    sample = labelled_sample(docs, labels, "quality", most).mapInArrow(run, "doc_id long, label int, features array<int>, shares array<double>")
+    # Of rows that repeat an id one is enough, so the sample stays bounded.
+    sample = stored(sample.groupBy("doc_id", "label").agg(F.min(F.struct("features", "shares")).alias("x")).select("label", "x.*"), "quality")
+    known, words = telling_features(sample), np.zeros(WORD_FEATURES)
+
+    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Only the word features that the model knows, by their place among them."""
+        for batch in batches:
+            places = [np.flatnonzero(np.isin(known, x)).astype(np.int32) for x in batch.column(1).to_numpy(zero_copy_only=False)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(places, pa.list_(pa.int32())), batch.column(2)], batch.schema.names)
+
+    rows = sample.mapInArrow(narrowed, "label int, features array<int>, shares array<double>").toArrow()
+    label, n, k = rows.column("label").to_numpy(), rows.num_rows, len(SHARES)
+    if not 0 < label.sum() < n:
+        return np.zeros(k), words, -1.0
+    lists, shares = rows.column("features").combine_chunks(), np.array(rows.column("shares").to_pylist())
+    row = np.repeat(np.arange(n), lists.value_lengths().to_numpy(zero_copy_only=False))
+    place = lists.flatten().to_numpy()
+    matrix = Rows(np.r_[np.repeat(np.arange(n), k), row], np.r_[np.tile(np.arange(k), n), place + k], np.r_[shares.ravel(), np.ones(len(row))], (n, k + len(known)))
+    weights = minimised(preference_loss(matrix, label), k + len(known))
+    words[known] = weights[k:]
+    return weights[:k], words, float(np.quantile(matrix.times(weights), 1 - label.mean()))
 
 
 def scored(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, threshold: float = THRESHOLD) -> DataFrame:
     """Score every document of ``docs`` after learning from ``labels``.
 
     Returns ``doc_id, score``: between 0 and 1, and ``threshold`` for a document at the
-    quantile that parts good from bad. Texts are read once; null and empty texts get a score
-    too. Only the labelled documents' features, ``most`` at most, reach Spark's driver.
+    quantile that parts good from bad. Null and empty texts get a score too, and repeated rows one
+    each. Without labelled documents of both classes all texts get the same score, which
+    ``threshold`` accepts. Other columns are ignored. Only features that the model keeps of the labelled
+    documents, ``most`` at most, reach Spark's driver.
     """
-    features = stored(featured(docs), "features")
-    weights, limit = learnt(features, labels, most)
-    strength = sum((F.element_at("features", k + 1) * float(w) for k, w in enumerate(weights)), F.lit(-limit))
+    shares, words, limit = learnt(docs, labels, most)
+    known = np.flatnonzero(words).astype(np.int32)
+    model = docs.sparkSession.sparkContext.broadcast((known, words[known]))
     at_limit = float(np.log(threshold / (1 - threshold)))
-    return features.select("doc_id", (1 / (1 + F.exp(-(strength + at_limit)))).alias("score"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, values = model.value
+        weight = np.zeros(WORD_FEATURES)
+        weight[known] = values
+        wanted = weight != 0
+        for batch in batches:
+            data, borders = flat(batch.column(1))
+            for a, b in slices(data, borders):
+                part, inner = data[borders[a] : borders[b]], borders[a : b + 1] - borders[a]
+                text, feature = distinct_features(*word_features(part, inner), wanted)
+                strength = text_features(part, inner) @ shares + np.bincount(text, weight[feature], b - a)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(1 / (1 + np.exp(limit - strength - at_limit)))], ["doc_id", "score"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")

@@ -44,8 +44,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, kee
     Elsewhere may be the same document; all copies go, and windows are judged on the input.
     Words lie between ASCII blanks and are compared unchanged. Returns ``doc_id, n_words,
     n_removed`` and ``kept``, the other words joined by single spaces. Null texts and texts
-    without words give an empty text. With ``keep_blanks``, texts that lose no word stay as they
-    are. Other columns are ignored.
+    without words give an empty text. With ``keep_blanks``, only the removed passages are cut
+    out, from their first word to their last; the blanks around them and all other text stay as
+    they are. Other columns are ignored.
     """
 
     def judge(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -60,13 +61,16 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, kee
     def rewrite(block: pa.Table, slices: list) -> pa.Table:
         counts, gone, kept = [], [], []
         for _, data, borders, covered in slices:
-            words = np.searchsorted(word_spans(data, borders)[0], borders)
+            starts, ends, words = word_spans(data, borders)
             everything, removed = data.tobytes(), np.r_[0, np.cumsum(covered)][words]
             counts += np.diff(words).tolist()
             gone += np.diff(removed).tolist()
             for k, (a, b) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True)):
-                if keep_blanks and removed[k + 1] == removed[k]:
-                    kept.append(everything[a:b].decode())
+                if keep_blanks:
+                    gone_here = np.r_[False, covered[words[k] : words[k + 1]], False]
+                    first, after = (words[k] + np.flatnonzero(x) for x in (gone_here[1:] & ~gone_here[:-1], ~gone_here[1:] & gone_here[:-1]))
+                    edges = np.r_[a, np.stack([starts[first], ends[after - 1]], 1).ravel(), b].tolist()
+                    kept.append(b"".join(everything[x:y] for x, y in zip(edges[::2], edges[1::2], strict=True)).decode())
                     continue
                 own = everything[a:b].split()
                 if removed[k + 1] > removed[k]:

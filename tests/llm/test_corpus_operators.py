@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -136,6 +137,19 @@ def test_pieces_hold_all_ids_and_sequences_have_no_gaps(docs, no_docs):
     assert packing.packed_documents(no_docs).count() == 0
 
 
+def test_millions_of_blanks_are_packed(spark):
+    """Two texts that the faster encoder can't split, one of them with a special token."""
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {1: "a" + " " * 2_000_000 + "b", 2: "\n" * 1_500_000 + "<|endoftext|> end"}
+    rows = packing.token_pieces(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    for k, text in texts.items():
+        own = sorted((r for r in rows if r.doc_id == k), key=lambda r: r.piece)
+        ids = np.frombuffer(b"".join(r.ids for r in own), "<u4").tolist()
+        assert ids == [*whole.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_fullest_combination():
     rng = np.random.default_rng(1)
     for _ in range(50):
@@ -200,6 +214,28 @@ def test_quality_on_unseen_documents(spark):
     assert sum(q == kept for q, kept in odd) >= 0.95 * len(odd)
 
 
+def test_quality_without_labels_or_documents(spark, docs, no_docs):
+    labels = spark.createDataFrame([(k, 1) for k in TEXTS], "doc_id long, quality int")
+    for some in (labels, labels.limit(0)):  # one class alone, and none
+        scores = [r.score for r in quality.scored(docs, some).collect()]
+        assert len(scores) == len(TEXTS) and len(set(scores)) == 1 and scores[0] >= quality.THRESHOLD
+    assert quality.scored(no_docs, labels).collect() == []
+
+
+def test_quality_learns_words(spark):
+    """Good and bad texts, made up of the same kind of words, differ in a few words alone."""
+    rng = random.Random(2)
+    plain = [f"w{''.join(rng.choices('aeioulnrst', k=5))}" for _ in range(200)]
+    rows = []
+    for k in range(600):
+        words = [*rng.choices(plain, k=30), *rng.choices(["zork", "blimp"] if k % 4 == 0 else ["river", "stone"], k=2)]
+        rng.shuffle(words)
+        rows.append((k, " ".join(words), int(k % 4 > 0), "x"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, score string")
+    scores = by_id(quality.scored(table, table.filter("doc_id % 3 > 0").select("doc_id", "quality")))
+    assert sum(q == (scores[k].score >= quality.THRESHOLD) for k, _, q, _ in rows if k % 3 == 0) >= 190
+
+
 def test_fingerprints(docs, no_docs):
     found, order = by_id(fingerprints.compared_with_next(docs)), sorted(TEXTS, reverse=True)
     for k, after in zip(order, [*order[1:], order[0]], strict=True):
