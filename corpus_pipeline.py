@@ -41,7 +41,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 35 words or more that occur more than once; every document stays."""
+    """Cut passages of 35 words or more that occur more than once; every document stays.
+
+    All copies go, the first one too: near copies of whole documents are gone by now, so what still
+    repeats is boilerplate that no document needs. The layout of the rest doesn't change.
+    """
     texts = word_repeats.without_repeats(by_row(docs), keep_blanks=True).select(F.col("doc_id").alias("row_key"), F.col("kept").alias("text"))
     found = docs.drop("text").join(texts, "row_key")
     if "n_chars" in docs.columns:
