@@ -127,6 +127,7 @@ def near_documents(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     dealt = (
         clusters.join(blocks, "cluster")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .hint("merge")  # clusters grow with the corpus, so they are never broadcast
         .join(docs, "id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("cluster", F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper"), "block", "id", "text")
