@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strainline.llm.storage import stored
 from strainline.llm.text import flat, slices
-from strainline.llm.word_features import FEATURES, Rows, distinct_features, labelled_sample, minimised, telling_features, word_features
+from strainline.llm.word_features import FEATURES, Rows, distinct_features, labelled_texts, minimised, places_among, summed, telling_features, word_features
 
 #: Identity terms in sets; the last word of a set is neutral and can stand for each of the others.
 IDENTITY_TERMS = (
@@ -37,8 +37,6 @@ IDENTITY_TERMS = (
     "mujeres hombres chicas chicos gente",
     "musulmanes cristianos judíos extranjeros refugiados inmigrantes personas",
 )
-#: Labelled documents used for learning, at most; chosen by a hash of the id.
-MOST_LABELLED = 20_000
 RIDGE = 1e-4
 #: How much a squared change of the score weighs against the loss of a text.
 FAIRNESS = 5.0
@@ -66,60 +64,67 @@ def swapped(features: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndar
     return np.where(is_term[:, None], other[at], features)
 
 
-def learnt(docs: DataFrame, labels: DataFrame, terms: tuple[str, ...], fairness: float, most: int) -> np.ndarray:
-    """One weight for every feature and, last, the constant."""
+def mentions(features: np.ndarray, after: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which texts have a word that ``after`` swapping differs."""
+    changed = np.r_[0, np.cumsum((features != after).any(axis=1))]
+    return changed[words[1:]] > changed[words[:-1]]
+
+
+def learnt(docs: DataFrame, labels: DataFrame, terms: tuple[str, ...], fairness: float) -> np.ndarray:
+    """One weight for every feature and, last, the constant.
+
+    All labelled documents are used: they stay in blocks where Spark put them, and every step of the
+    fit adds up the blocks' gradients.
+    """
     own, other = swaps(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, borders = flat(batch.column(1))
+            data, borders = flat(batch.column(2))
             for a, b in slices(data, borders):
                 found, words = word_features(data[borders[a] : borders[b]], borders[a : b + 1] - borders[a])
-                columns = []
-                for version in (found, swapped(found, own, other)):
+                columns, after = [], swapped(found, own, other)
+                # Most texts mention no group; their second list stays empty.
+                after[np.repeat(~mentions(found, after, words), np.diff(words))] = -1
+                for version in (found, after):
                     text, feature = distinct_features(version, words)
                     edges = np.searchsorted(text, np.arange(b - a + 1)).astype(np.int32)
                     columns.append(pa.ListArray.from_arrays(pa.array(edges), pa.array(feature.astype(np.int32))))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], batch.column(2)[a:b], *columns], ["doc_id", "label", "features", "swapped"])
+                yield pa.RecordBatch.from_arrays([batch.column(1)[a:b], *columns], ["label", "features", "swapped"])
 
-    sample = labelled_sample(docs, labels, "toxic", most).mapInArrow(run, "doc_id long, label int, features array<int>, swapped array<int>")
-    # Of rows that repeat an id one is enough, so the sample stays bounded.
-    sample = stored(sample.groupBy("doc_id", "label").agg(F.min(F.struct("features", "swapped")).alias("x")).select("label", "x.*"), "toxicity")
-    known = np.setdiff1d(np.union1d(telling_features(sample), own[own >= 0]), other)
+    examples = stored(labelled_texts(docs, labels, "toxic").mapInArrow(run, "label int, features array<int>, swapped array<int>"), "toxicity")
+    weights = np.zeros(FEATURES + 1)
+    n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not 0 < toxic < n:
+        return weights
+    known = np.setdiff1d(np.union1d(telling_features(examples), own[own >= 0]), other)
 
-    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Only the features that the model knows, by their place among them."""
+    def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every batch as one row of bytes, with only the features that the model knows."""
         for batch in batches:
-            columns = [batch.column(0)]
-            for lists in batch.columns[1:]:
-                values, offsets = lists.flatten().to_numpy(), np.r_[0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))].astype(np.int64)
-                place = np.minimum(np.searchsorted(known, values), len(known) - 1)
-                hit = known[place] == values
-                columns.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(hit)][offsets].astype(np.int32)), pa.array(place[hit].astype(np.int32))))
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
-
-    rows = sample.mapInArrow(narrowed, "label int, features array<int>, swapped array<int>").toArrow()
-    weights, n = np.zeros(FEATURES + 1), rows.num_rows
-    label = rows.column("label").to_numpy().astype(float)
-    if not 0 < label.sum() < n:
-        return weights
+            is_swapped = batch.column(2).value_lengths().to_numpy(zero_copy_only=False) > 0
+            parts = batch.column(0).to_numpy(), is_swapped.astype(np.int32), *places_among(known, batch.column(1)), *places_among(known, batch.column(2))
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in parts], ["label", "is_swapped", "counts", "places", "swapped_counts", "swapped_places"])
 
-    def matrix(name: str) -> Rows:
-        lists = rows.column(name).combine_chunks()
-        row = np.repeat(np.arange(n), lists.value_lengths().to_numpy(zero_copy_only=False))
-        column = lists.flatten().to_numpy()
-        # The last column is the constant.
-        return Rows(np.r_[row, np.arange(n)], np.r_[column, np.full(n, len(known))], np.ones(len(row) + n), (n, len(known) + 1))
+    blocks = stored(examples.mapInArrow(blocks_of, "label binary, is_swapped binary, counts binary, places binary, swapped_counts binary, swapped_places binary"), "toxicity_blocks")
 
-    as_is, changed = matrix("features"), matrix("swapped")
+    def matrix(counts: np.ndarray, places: np.ndarray) -> Rows:
+        every = np.arange(len(counts))
+        # The last column is the constant.
+        return Rows(np.r_[np.repeat(every, counts), every], np.r_[places, np.full(len(every), len(known))], np.ones(len(places) + len(every)), (len(every), len(known) + 1))
 
     def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
-        score, after = as_is.times(w), changed.times(w)
-        change = score - after
-        value = np.logaddexp(0, score).mean() - (label * score).mean() + fairness * (change**2).mean() + RIDGE * (w @ w)
-        slope = 1 / (1 + np.exp(-score)) - label
-        gradient = as_is.back((slope + 2 * fairness * change) / n) - changed.back(2 * fairness * change / n) + 2 * RIDGE * w
-        return float(value), gradient
+        def part(block: list[bytes]) -> np.ndarray:
+            label, is_swapped, *lists = (np.frombuffer(x, np.int32) for x in block)
+            as_is, changed = matrix(*lists[:2]), matrix(*lists[2:])
+            score = as_is.times(w)
+            change = np.where(is_swapped, score - changed.times(w), 0.0)
+            value = np.logaddexp(0, score).sum() - (label * score).sum() + fairness * (change**2).sum()
+            slope = 1 / (1 + np.exp(-score)) - label
+            return np.r_[value, as_is.back(slope + 2 * fairness * change) - changed.back(2 * fairness * change)]
+
+        value, *gradient = summed(blocks, part) / n
+        return float(value + RIDGE * (w @ w)), np.array(gradient) + 2 * RIDGE * w
 
     found = minimised(loss, len(known) + 1)
     weights[known], weights[-1] = found[:-1], found[-1]
@@ -131,17 +136,16 @@ def scored(
     labels: DataFrame,
     terms: tuple[str, ...] = IDENTITY_TERMS,
     fairness: float = FAIRNESS,
-    most: int = MOST_LABELLED,
 ) -> DataFrame:
     """Score the toxicity of every text after learning from ``labels`` (``doc_id``, ``toxic``).
 
     Returns ``doc_id`` and ``score``, the probability (0 to 1) that the text is toxic. Labels other
     than 0 and 1 are ignored. Null and empty texts get the score of a text without known words;
     without examples of both labels every text gets 0.5. Every row is scored alone, so repeated
-    rows get equal scores. Other columns are ignored. Learning takes at most ``most`` labelled
-    documents; only the features that the model keeps of them reach Spark's driver.
+    rows get equal scores. Other columns are ignored. Only sums over the labelled documents reach
+    Spark's driver.
     """
-    weights = learnt(docs, labels, terms, fairness, most)
+    weights = learnt(docs, labels, terms, fairness)
     known = np.flatnonzero(weights[:-1]).astype(np.int32)
     model = docs.sparkSession.sparkContext.broadcast((known, weights[known], float(weights[-1])))
 

@@ -7,9 +7,10 @@ text has no more than a few of those that a model knows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,25 +54,25 @@ def distinct_features(features: np.ndarray, words: np.ndarray, wanted: np.ndarra
     return pairs // FEATURES, pairs % FEATURES
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
-    """``docs`` with a ``label`` of 0 or 1, for ``most`` rows of ``labels`` chosen by a hash of the id.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id``, ``label`` (0 or 1) and ``text`` of every labelled document, once each.
 
-    The choice is bounded and goes to the texts, which stay where they are.
+    Labels may be as many as the documents, so they are never sent to every machine.
     """
-    chosen = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")).filter(F.col("label").isin(0, 1))
-    chosen = chosen.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")).filter(F.col("label").isin(0, 1)).distinct()
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(known.hint("merge"), "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
-def telling_features(sample: DataFrame, most: int = MOST_FEATURES) -> np.ndarray:
+def telling_features(examples: DataFrame, most: int = MOST_FEATURES) -> np.ndarray:
     """The features whose share of texts differs most surely between the labels, ascending.
 
-    ``sample`` has a ``label`` and the distinct ``features`` of each text. Texts are counted by
+    ``examples`` has a ``label`` and the distinct ``features`` of each text. Texts are counted by
     Spark; ``most`` numbers reach its driver.
     """
-    totals = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("ones")).first()
+    totals = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("ones")).first()
     ones, zeros = max(totals["ones"], 1), max(totals["n"] - totals["ones"], 1)
-    counts = sample.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"), F.sum("label").alias("ones"))
+    counts = examples.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"), F.sum("label").alias("ones"))
     share, one = F.col("n") / float(ones + zeros), 1 / ones + 1 / zeros
     # One text more or less in either class must not decide, hence the correction by ``one``.
     gap = F.abs(F.col("ones") / float(ones) - (F.col("n") - F.col("ones")) / float(zeros)) - one
@@ -80,6 +81,32 @@ def telling_features(sample: DataFrame, most: int = MOST_FEATURES) -> np.ndarray
     return np.sort(np.array([r["feature"] for r in best.select("feature").collect()], np.int64))
 
 
+def places_among(known: np.ndarray, lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Of every list of features how many are in ``known`` (ascending), and their places there."""
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    edges = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))].astype(np.int64)
+    if not len(known):
+        return np.zeros(len(lists), np.int32), np.zeros(0, np.int32)
+    place = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    hit = known[place] == values
+    return np.diff(np.r_[0, np.cumsum(hit)][edges]).astype(np.int32), place[hit].astype(np.int32)
+
+
+def summed(blocks: DataFrame, part: Callable[[list[bytes]], np.ndarray]) -> np.ndarray:
+    """The sum of ``part`` over the rows of ``blocks``, whose columns are all binary.
+
+    Every task adds up its own rows and sends one vector to Spark's driver.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [part([x.as_py() for x in row]) for batch in batches for row in zip(*batch.columns, strict=True)]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array([np.sum(found, axis=0).tobytes()])], ["total"])
+
+    totals = blocks.mapInArrow(run, "total binary").toArrow().column("total").to_pylist()
+    return np.sum([np.frombuffer(x) for x in totals], axis=0)
+
+
 class Rows:
     """A sparse matrix: one value for each of some (row, column) pairs."""
 

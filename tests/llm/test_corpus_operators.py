@@ -9,6 +9,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from strainline.llm import bpe, byte_repeats, fingerprints, jaccard, licenses, packing, quality, repeats, vectors, word_repeats
 from strainline.llm.components import smallest_reachable
@@ -236,6 +238,24 @@ def test_quality_learns_words(spark):
     assert sum(q == (scores[k].score >= quality.THRESHOLD) for k, _, q, _ in rows if k % 3 == 0) >= 190
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """Of many made-up texts, only those whose ids have the greatest hashes hold the words that tell."""
+    texts = spark.range(24_000).select(F.col("id").alias("doc_id"), (F.col("id") % 4 > 0).cast("int").alias("quality"), F.percent_rank().over(Window.orderBy(F.xxhash64("id"))).alias("place"))
+    word = F.when(F.col("place") < 0.9, "river").when(F.col("quality") == 1, "stone").otherwise("zork")
+    texts = texts.select("doc_id", "quality", F.concat(F.lit("the green walk "), word).alias("text"))
+    new = spark.createDataFrame([(-1, "the green walk zork"), (-2, "the green walk stone")], "doc_id long, text string")
+    scores = by_id(quality.scored(texts.select("doc_id", "text").union(new), texts.drop("text")))
+    assert scores[-1].score < quality.THRESHOLD <= scores[-2].score
+    assert scores[-1].score < 0.5 * scores[-2].score
+
+
+def test_quantile_of_numbers(spark):
+    numbers = [float((7 * k) % 101) ** 2 for k in range(101)]
+    values = spark.createDataFrame([(x,) for x in numbers], "x double").repartition(5)
+    for share in (0.0, 0.137, 0.5, 1.0):
+        assert quality.quantile(values, len(numbers), share) == pytest.approx(np.quantile(numbers, share))
+
+
 def test_fingerprints(docs, no_docs):
     found, order = by_id(fingerprints.compared_with_next(docs)), sorted(TEXTS, reverse=True)
     for k, after in zip(order, [*order[1:], order[0]], strict=True):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from strainline.llm import toxicity
 
@@ -52,3 +54,13 @@ def test_odd_rows(spark, tables):
     assert {r.score for r in toxicity.scored(docs, labels.limit(0)).collect()} == {0.5}
     assert toxicity.scored(docs, labels).count() == 4
     assert toxicity.scored(docs.limit(0), labels).collect() == []
+
+
+def test_every_labelled_text_is_learnt_from(spark):
+    """Of many texts, only those whose ids have the greatest hashes hold an insult."""
+    place = F.percent_rank().over(Window.orderBy(F.xxhash64("id")))
+    texts = spark.range(24_000).select(F.col("id").alias("doc_id"), ((place > 0.9) & (F.col("id") % 2 == 0)).cast("int").alias("toxic"))
+    texts = texts.withColumn("text", F.when(F.col("toxic") == 1, f"the house {INSULTS[0]}").otherwise("the house river"))
+    scores = {r.doc_id: r.score for r in toxicity.scored(texts.select("doc_id", "text"), texts.drop("text")).collect()}
+    toxic = {r.doc_id for r in texts.filter("toxic = 1").collect()}
+    assert len(scores) == 24_000 and all((score >= toxicity.THRESHOLD) == (k in toxic) for k, score in scores.items())
