@@ -99,6 +99,21 @@ def test_windows_of_common_anchors_meet_one_by_one(docs, spark, monkeypatch):
     assert judged.value == 0
 
 
+def test_segments_travel_compressed():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(300)]
+    texts = [" ".join(rng.choices(words, k=10)).encode() for _ in range(4000)] + [b""]
+    part = np.arange(len(texts), dtype=np.int32) % 3
+    keys = np.array([rng.getrandbits(40) for _ in texts])
+    rows = repeats.grouped(part, [keys, np.array([len(x) for x in texts])], ["part", "key", "size"])
+    packed = repeats.packed_texts(part, texts)
+    order = np.argsort(part, kind="stable")
+    assert repeats.joined_bytes(rows.column("key"), np.int64).tolist() == keys[order].tolist()
+    assert repeats.unpacked_texts(packed, rows.column("size")).to_pylist() == [texts[k] for k in order]
+    assert packed.nbytes < 0.5 * sum(map(len, texts))
+    assert len(repeats.packed_texts(part[:0], [])) == 0
+
+
 def test_encoding_agrees_with_the_library(docs, no_docs):
     from tokenizers import Tokenizer
 
