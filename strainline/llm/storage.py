@@ -11,8 +11,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared work folder and read it back.
 
     It is computed once whatever reads it later, and a lost executor costs no more than the
-    files' next read.
+    files' next read. Texts take about a quarter less room with Zstandard than with the default.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

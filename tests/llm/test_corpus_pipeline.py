@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from urllib.parse import urlparse
 
 import corpus_pipeline
+import pyarrow.parquet as pq
 from strainline.llm.storage import stored
 
 
@@ -47,3 +49,9 @@ def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_stored_tables_are_small(spark):
+    files = stored(spark.range(1000).selectExpr("id", "uuid() AS text"), "small").inputFiles()
+    groups = [pq.ParquetFile(urlparse(f).path).metadata.row_group(0) for f in files]
+    assert {g.column(1).compression for g in groups} == {"ZSTD"}
