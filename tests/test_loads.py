@@ -48,3 +48,12 @@ def test_landed_load_report_matches_sql(spark, folder):
     assert_same(report, landing.LANDED_SERIES_REPORT_SQL, folder)
     quarantined = spark.read.parquet(paths["quarantine"])
     assert_same(quarantined, landing.RAW_QUARANTINE_SQL, folder)
+
+
+def test_latest_readings_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    folder = sf_dir("sf0.01")
+    monkeypatch.setattr(ingest, "TASK_ROWS", 10_000)
+    paths = ingest.run_landed_ingest(spark, folder, STAMP)
+    tasks = 1 + spark.read.parquet(paths["clean"]).count() // 10_000
+    assert 1 < tasks == len(spark.read.parquet(paths["updates"]).inputFiles())
+    assert_same(spark.read.parquet(paths["report"]), landing.LANDED_SERIES_REPORT_SQL, folder)
