@@ -62,3 +62,9 @@ def test_stamp_across_the_end_of_summer_time(spark):
         assert sorted(r["t"] for r in times.collect()) == ["2026-10-25 00:50:00", "2026-10-25 01:10:00"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_elements_are_converted_once(spark):
+    bodies = spark.createDataFrame([(ROW,)], "body string")
+    plan = with_payload(bodies).filter("outcome = 'rows'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.b.observations, ArrayType(") == 1
