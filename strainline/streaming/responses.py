@@ -82,7 +82,7 @@ def ingest_responses(
             spark, settled_attempts, catalog, max_attempts, runs, land=new_work_dir(spark, "decided_responses")
         )
         write_part(report.select(*fetching.REPORT_COLUMNS), paths["report"], batch_id)
-        updates = writes.select(
+        updates = fetching.latest_run_per_key(writes).select(
             "metric_id",
             "observation_date",
             "metric_value",
@@ -91,7 +91,6 @@ def ingest_responses(
             F.col("run_id").alias("src_id"),
             F.lit(0).cast("bigint").alias("src_pos"),
         )
-        updates = fetching.latest_run_per_key(updates)
         store.merge_into_store(spark, paths["facts"], updates, batch_id, ordered=True)
     finally:
         attempts.unpersist()
